@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the landing tables as views."""
+
+ORACLES: dict[str, str] = {}

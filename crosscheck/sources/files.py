@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,3 +94,50 @@ def load(
 
         return read_xlsx(spark, path, **options)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text lines of every file with ``file_path`` and ``line_no`` (from 1 within the file).
+
+    Lines of one file block are read in order by one task, so a row's position
+    in its block is its id minus the block's first id. Each block's offset is
+    the number of lines in the earlier blocks of the same file, from a small
+    aggregate with one row per block.
+    """
+    lines = spark.read.text(path).select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    out = lines.join(blocks.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
+    return out.withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")).drop(
+        "_block", "_first", "_offset", "_id"
+    )
+
+
+def read_csv_records(spark: SparkSession, path: str | list[str], header_line: int = 1) -> DataFrame:
+    """Read CSV files line by line, every field as text, keeping each record's line number.
+
+    Line ``header_line`` of a file names the columns (a leading U+FEFF is
+    ignored) and is not a record; blank lines are skipped; fields split on
+    commas, a quoted field runs to its closing quote on its line with doubled
+    quotes meaning one; empty fields are NULL, missing trailing fields NULL and
+    extra fields dropped. Partition columns of the folder layout are kept. Column
+    names come from the header of the first file read.
+    """
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        raise ValueError(f"no lines in {path!r}")
+    header = first[0]["value"].lstrip("\ufeff").rstrip("\r")
+    names = [n.strip() for n in header.split(",")]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    lines = _numbered_lines(spark, path)
+    extra = [c for c in lines.columns if c not in ("value", "_file", "line_no")]
+    records = lines.where((F.col("line_no") != header_line) & (F.col("value") != ""))
+    opts = {"escape": '"', "quote": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = records.select(*extra, "line_no", F.from_csv(F.col("value"), schema.simpleString(), opts).alias("_r"))
+    return parsed.select(*extra, "line_no", *[F.col("_r").getField(n).alias(n) for n in names])
