@@ -319,3 +319,182 @@ def export_reconciliation_by_status(spark: SparkSession, folder: str, fmt: str =
 
     back = load(spark, path, fmt, schema=rec.classified.drop("status").schema if fmt.lower() != "csv" else None)
     return back.select(*EXPORT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+
+_SIDES_SQL = """
+WITH l AS (SELECT *, TRUE AS _lp FROM bank_statement),
+r AS (SELECT *, debit_amount - credit_amount AS net_amount, TRUE AS _rp FROM ledger_entries),
+j AS (
+  SELECT l.*, r.gl_transaction_id, r.posting_date, r.net_amount, r._rp,
+         r.reference_number AS r_reference_number, r.currency AS r_currency, r.description AS r_description,
+         coalesce(_lp AND _rp AND abs(abs(l.amount) - abs(r.net_amount)) > 0.01, FALSE) AS f1,
+         coalesce(_lp AND _rp AND l.transaction_date <> r.posting_date, FALSE) AS f2,
+         coalesce(_lp AND _rp AND l.currency <> r.currency, FALSE) AS f3,
+         coalesce(_lp AND _rp AND l.description <> r.description, FALSE) AS f4
+  FROM l FULL OUTER JOIN r ON l.reference_number = r.reference_number
+)
+"""
+
+ROWS_SQL = _SIDES_SQL + """
+SELECT CASE WHEN _lp IS NULL THEN 'missing_left' WHEN _rp IS NULL THEN 'missing_right' ELSE 'matched' END AS status,
+       coalesce(reference_number, r_reference_number) AS reference_number,
+       transaction_id AS bank_transaction_id, amount AS bank_amount, transaction_date AS bank_transaction_date,
+       gl_transaction_id AS gl_gl_transaction_id, net_amount AS gl_net_amount, posting_date AS gl_posting_date
+FROM j
+"""
+
+MATCHED_SQL = _SIDES_SQL + """
+SELECT reference_number, transaction_id AS bank_transaction_id, amount AS bank_amount,
+       transaction_date AS bank_transaction_date, gl_transaction_id AS gl_gl_transaction_id,
+       net_amount AS gl_net_amount, posting_date AS gl_posting_date
+FROM j WHERE _lp AND _rp
+"""
+
+MISSING_LEFT_SQL = """
+SELECT * FROM ledger_entries r
+WHERE NOT EXISTS (SELECT 1 FROM bank_statement l WHERE l.reference_number = r.reference_number)
+"""
+
+MISSING_RIGHT_SQL = """
+SELECT * FROM bank_statement l
+WHERE NOT EXISTS (SELECT 1 FROM ledger_entries r WHERE l.reference_number = r.reference_number)
+"""
+
+DISCREPANCIES_SQL = _SIDES_SQL + """
+SELECT reference_number, transaction_id AS bank_transaction_id, gl_transaction_id AS gl_gl_transaction_id,
+       amount AS bank_amount, net_amount AS gl_net_amount,
+       list_filter([CASE WHEN f1 THEN 'amount:net_amount:abs:0.01' END,
+                    CASE WHEN f2 THEN 'transaction_date:posting_date' END,
+                    CASE WHEN f3 THEN 'currency' END,
+                    CASE WHEN f4 THEN 'description' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM j WHERE _lp AND _rp AND (f1 OR f2 OR f3 OR f4)
+"""
+
+_COUNTS_SQL = """
+, c AS (
+  SELECT (SELECT count(*) FROM bank_statement) AS t1, (SELECT count(*) FROM ledger_entries) AS t2,
+         count(*) FILTER (WHERE _lp AND _rp) AS m, count(*) FILTER (WHERE _lp IS NULL) AS ml,
+         count(*) FILTER (WHERE _rp IS NULL) AS mr,
+         count(*) FILTER (WHERE _lp AND _rp AND (f1 OR f2 OR f3 OR f4)) AS d
+  FROM j
+)
+"""
+
+SUMMARY_SQL = _SIDES_SQL + _COUNTS_SQL + """
+SELECT t1::BIGINT AS total_records_source1, t2::BIGINT AS total_records_source2, m::BIGINT AS matched_records,
+       ml::BIGINT AS missing_in_source1, mr::BIGINT AS missing_in_source2, d::BIGINT AS discrepancies,
+       (CASE WHEN t1 + ml = 0 THEN 0.0 ELSE m / (t1 + ml) END)::DOUBLE AS match_rate
+FROM c
+"""
+
+DISTRIBUTION_SQL = _SIDES_SQL + _COUNTS_SQL + """
+SELECT o.outcome, o.n::BIGINT AS record_count,
+       (CASE WHEN c.m + c.ml + c.mr = 0 THEN 0.0 ELSE o.n / (c.m + c.ml + c.mr) END)::DOUBLE AS share
+FROM c, LATERAL (VALUES ('matched', c.m), ('missing_in_source1', c.ml), ('missing_in_source2', c.mr),
+                        ('total_missing', c.ml + c.mr)) o(outcome, n)
+"""
+
+GATE_SQL = _SIDES_SQL + _COUNTS_SQL + """
+SELECT (CASE WHEN t1 + ml = 0 THEN 0.0 ELSE m / (t1 + ml) END)::DOUBLE AS match_rate, 0.90::DOUBLE AS threshold,
+       (CASE WHEN t1 + ml = 0 THEN 0.0 ELSE m / (t1 + ml) END) >= 0.90 AS gate_passed
+FROM c
+"""
+
+EXCEPTION_SAMPLES_SQL = _SIDES_SQL + """
+, k AS (
+  SELECT CASE WHEN _lp IS NULL THEN 'missing_left' WHEN _rp IS NULL THEN 'missing_right' ELSE 'discrepant' END AS status,
+         coalesce(reference_number, r_reference_number) AS reference_number,
+         transaction_id AS bank_transaction_id, gl_transaction_id AS gl_gl_transaction_id
+  FROM j WHERE _lp IS NULL OR _rp IS NULL OR f1 OR f2 OR f3 OR f4
+)
+SELECT status, rank::INTEGER AS rank, reference_number, bank_transaction_id, gl_gl_transaction_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY status ORDER BY reference_number NULLS LAST,
+         bank_transaction_id NULLS LAST, gl_gl_transaction_id NULLS LAST) AS rank FROM k)
+WHERE rank <= 100
+"""
+
+
+def _pair_sql(predicate: str, a: str, b: str) -> str:
+    return f"""
+SELECT l.reference_number, l.transaction_id AS bank_transaction_id, r.gl_transaction_id AS gl_gl_transaction_id,
+       l.{a} AS a, r.{b} AS b
+FROM bank_statement l
+JOIN (SELECT *, debit_amount - credit_amount AS net_amount FROM ledger_entries) r
+  ON l.reference_number = r.reference_number
+WHERE l.{a} IS NOT NULL AND r.{b} IS NOT NULL AND ({predicate})
+"""
+
+
+COMPARE_EXACT_SQL = _pair_sql("l.currency <> r.currency", "currency", "currency")
+COMPARE_TOLERANCE_SQL = _pair_sql("abs(l.amount - r.net_amount) > 0.01", "amount", "net_amount")
+COMPARE_ABS_SQL = _pair_sql("abs(l.amount) <> abs(r.net_amount)", "amount", "net_amount")
+COMPARE_ABS_TOLERANCE_SQL = _pair_sql("abs(abs(l.amount) - abs(r.net_amount)) > 0.01", "amount", "net_amount")
+COMPARE_OPPOSITE_SQL = _pair_sql("l.amount <> -r.net_amount", "amount", "net_amount")
+COMPARE_OPPOSITE_TOLERANCE_SQL = _pair_sql("abs(l.amount + r.net_amount) > 0.01", "amount", "net_amount")
+
+_PLAIN_COUNTS = """
+WITH l AS (SELECT *, TRUE AS _lp FROM bank_statement), r AS (SELECT *, TRUE AS _rp FROM ledger_entries),
+j AS (SELECT l._lp, r._rp, {flag} AS f FROM l FULL OUTER JOIN r ON {cond}),
+c AS (SELECT (SELECT count(*) FROM bank_statement) AS t1, (SELECT count(*) FROM ledger_entries) AS t2,
+             count(*) FILTER (WHERE _lp AND _rp) AS m, count(*) FILTER (WHERE _lp IS NULL) AS ml,
+             count(*) FILTER (WHERE _rp IS NULL) AS mr, count(*) FILTER (WHERE _lp AND _rp AND f) AS d FROM j)
+SELECT t1::BIGINT AS total_records_source1, t2::BIGINT AS total_records_source2, m::BIGINT AS matched_records,
+       ml::BIGINT AS missing_in_source1, mr::BIGINT AS missing_in_source2, d::BIGINT AS discrepancies,
+       (CASE WHEN t1 + ml = 0 THEN 0.0 ELSE m / (t1 + ml) END)::DOUBLE AS match_rate
+FROM c
+"""
+
+COMPOSITE_KEY_SQL = _PLAIN_COUNTS.format(
+    flag="FALSE", cond="l.reference_number = r.reference_number AND l.currency = r.currency"
+)
+COMMON_COLUMNS_SQL = _PLAIN_COUNTS.format(
+    flag="coalesce(l.description <> r.description, FALSE) OR coalesce(l.currency <> r.currency, FALSE)"
+    " OR coalesce(l.upload_id <> r.upload_id, FALSE)",
+    cond="l.reference_number = r.reference_number",
+)
+
+KEY_DUPLICATES_SQL = """
+WITH a AS (SELECT reference_number, count(*) AS n FROM bank_statement WHERE reference_number IS NOT NULL GROUP BY 1),
+b AS (SELECT reference_number, count(*) AS n FROM ledger_entries WHERE reference_number IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.reference_number, b.reference_number) AS reference_number,
+       coalesce(a.n, 0)::BIGINT AS left_rows, coalesce(b.n, 0)::BIGINT AS right_rows,
+       (coalesce(a.n, 0) * coalesce(b.n, 0))::BIGINT AS joined_pairs
+FROM a FULL OUTER JOIN b ON a.reference_number = b.reference_number
+WHERE coalesce(a.n, 0) > 1 OR coalesce(b.n, 0) > 1
+"""
+
+LABEL_SIDES_SQL = """
+SELECT reference_number, transaction_id AS bank_transaction_id, transaction_date AS bank_transaction_date,
+       description AS bank_description, amount AS bank_amount, balance AS bank_balance,
+       transaction_type AS bank_transaction_type, channel AS bank_channel, currency AS bank_currency,
+       account_id AS bank_account_id, upload_id AS bank_upload_id, received_at AS bank_received_at
+FROM bank_statement
+"""
+
+NET_AMOUNT_SQL = "SELECT *, debit_amount - credit_amount AS net_amount FROM ledger_entries"
+
+# Query name: (job, reference SQL).
+REFERENCE_SQL = {
+    "reconcile_rows": (reconcile_rows, ROWS_SQL),
+    "reconcile_matched": (reconcile_matched, MATCHED_SQL),
+    "reconcile_missing_left": (reconcile_missing_left, MISSING_LEFT_SQL),
+    "reconcile_missing_right": (reconcile_missing_right, MISSING_RIGHT_SQL),
+    "reconcile_discrepancies": (reconcile_discrepancies, DISCREPANCIES_SQL),
+    "reconcile_summary": (reconcile_summary, SUMMARY_SQL),
+    "reconcile_distribution": (reconcile_distribution, DISTRIBUTION_SQL),
+    "reconcile_gate": (reconcile_gate, GATE_SQL),
+    "reconcile_exception_samples": (reconcile_exception_samples, EXCEPTION_SAMPLES_SQL),
+    "compare_exact": (compare_exact, COMPARE_EXACT_SQL),
+    "compare_tolerance": (compare_tolerance, COMPARE_TOLERANCE_SQL),
+    "compare_abs": (compare_abs, COMPARE_ABS_SQL),
+    "compare_abs_tolerance": (compare_abs_tolerance, COMPARE_ABS_TOLERANCE_SQL),
+    "compare_opposite": (compare_opposite, COMPARE_OPPOSITE_SQL),
+    "compare_opposite_tolerance": (compare_opposite_tolerance, COMPARE_OPPOSITE_TOLERANCE_SQL),
+    "reconcile_composite_key": (reconcile_composite_key, COMPOSITE_KEY_SQL),
+    "reconcile_common_columns": (reconcile_common_columns, COMMON_COLUMNS_SQL),
+    "reconcile_key_duplicates": (reconcile_key_duplicates, KEY_DUPLICATES_SQL),
+    "label_sides": (label_statement, LABEL_SIDES_SQL),
+    "net_amount": (ledger_net_amount, NET_AMOUNT_SQL),
+}

@@ -40,7 +40,7 @@ MONEY_FIELDS = ("amount", "balance")
 # One CSV field: quoted (quotes doubled inside) or unquoted without commas or quotes at its start.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 _WELL_FORMED = r"\A" + _FIELD + "(?:," + _FIELD + r")*\z"
-_EXTRACT = r'(?:^|,)("(?:[^"]|"")*"|[^,"][^,]*|)'
+_EXTRACT = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
@@ -61,7 +61,8 @@ def _unquote(x: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed CSV line, unquoted; empty fields are NULL."""
-    raw = F.regexp_extract_all(line, F.lit(_EXTRACT), 1)
+    # Every field follows a comma once one is put in front, so no match is empty.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_EXTRACT), 1)
     return F.transform(raw, _unquote)
 
 
@@ -88,7 +89,7 @@ def parse_lines(
     for name in DATE_FIELDS:
         if name in cols:
             v = cols[name]
-            good = v.isNull() | (v.rlike(_DATE) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull())
+            good = v.isNull() | (v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull())
             checks.append((~good, REASON_DATE))
     for name in MONEY_FIELDS:
         if name in cols:
@@ -102,7 +103,7 @@ def parse_lines(
     for name in fields:
         v = cols[name]
         if name in DATE_FIELDS:
-            v = F.try_to_date(v, F.lit("yyyy-MM-dd"))
+            v = F.try_to_date(v, "yyyy-MM-dd")
         elif name in MONEY_FIELDS:
             v = v.try_cast(MONEY)
         typed.append(v.alias(name))
