@@ -109,7 +109,7 @@ class AuditLog:
         self.run_id = run_id or str(uuid.uuid4())
         self.clock = clock or dt.datetime.now()
         self.seq = 0
-        self.events: list[DataFrame] = []
+        self._pending: list[DataFrame] = []
 
     def _next_seq(self, n: int = 1) -> int:
         start = self.seq + 1
@@ -117,31 +117,52 @@ class AuditLog:
         return start
 
     def append(self, events: DataFrame, small: bool = True) -> DataFrame:
-        """Write ``events`` (audit schema) to the table and return them as written.
+        """Add ``events`` (audit schema) to the run and return them.
 
         ``small`` events (one per step, or one per rule) are computed once on the
-        driver and written from there; otherwise they are written straight from
-        the executors and read back by run and type.
+        driver and held until ``flush`` writes the whole run in one job; other
+        events are written straight from the executors and read back by run
+        and type.
         """
         events = events.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_EVENTS.fields])
         if small:
             events = self.spark.createDataFrame(events.collect(), AUDIT_EVENTS)
+            self._pending.append(events)
+            return events
+        self._write(events)
+        types = [r[0] for r in events.select("event_type").distinct().collect()]
+        return self.read().where((F.col("run_id") == self.run_id) & F.col("event_type").isin(types))
+
+    def _write(self, events: DataFrame) -> None:
         events.withColumn("event_date", F.to_date("event_time")).write.mode("append").partitionBy("event_date").parquet(
             self.path
         )
-        if not small:
-            types = [r[0] for r in events.select("event_type").distinct().collect()]
-            events = self.read().where((F.col("run_id") == self.run_id) & F.col("event_type").isin(types))
-        self.events.append(events)
-        return events
+
+    def flush(self) -> None:
+        """Write the events held so far in one append."""
+        if not self._pending:
+            return
+        batch = self._pending[0]
+        for more in self._pending[1:]:
+            batch = batch.unionByName(more)
+        self._write(batch.coalesce(1))
+        self._pending = []
 
     def _one(self) -> DataFrame:
         return self.spark.range(1)
 
-    def source(self, df: DataFrame, source_path: str, source_type: str) -> tuple[str, DataFrame]:
-        """Record loading ``df``: its path, format, column count and row count."""
+    def source(
+        self, df: DataFrame, source_path: str, source_type: str, row_count: int | None = None
+    ) -> tuple[str, DataFrame]:
+        """Record loading ``df``: its path, format, column count and row count.
+
+        Pass ``row_count`` when an earlier pass already counted the rows.
+        """
         event_id = str(uuid.uuid4())
-        counted = df.agg(F.count(F.lit(1)).cast("long").alias("_rows"))
+        if row_count is None:
+            counted = df.agg(F.count(F.lit(1)).cast("long").alias("_rows"))
+        else:
+            counted = self._one().select(F.lit(row_count).cast("long").alias("_rows"))
         payload = F.struct(
             F.lit(source_path).alias("source_path"),
             F.lit(source_type).alias("source_type"),

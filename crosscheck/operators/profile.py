@@ -105,9 +105,29 @@ def sample_values(df: DataFrame, order: Sequence[Column], n: int = 3) -> DataFra
     return head.select(F.col("sample_rank").cast("int"), F.inline(F.array(*items))).select("column_name", "sample_rank", "value")
 
 
-def distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, in one pass."""
-    est = df.agg(*[F.approx_count_distinct(F.col(quote_identifier(c)), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
+def distinct_estimates(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column, in one pass.
+
+    Each column feeds a HyperLogLog sketch (``hll_sketch_agg``, relative
+    error about 0.8% at ``lg_config_k=14``); sketches merge across partitions,
+    so the pass is map-side and the state per column is fixed-size. Columns of
+    types the sketch does not take are sketched as their exact text.
+    """
+
+    def key(field: T.StructField) -> Column:
+        c = F.col(quote_identifier(field.name))
+        if isinstance(field.dataType, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+            return c
+        if isinstance(field.dataType, (T.ShortType, T.ByteType)):
+            return c.cast("int")
+        return c.cast("string")
+
+    est = df.agg(
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key(f), lg_config_k)), F.lit(0)).alias(f"_d{i}")
+            for i, f in enumerate(df.schema.fields)
+        ]
+    )
     items = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("distinct_estimate"))
         for i, c in enumerate(df.columns)

@@ -48,6 +48,7 @@ def lineage_source(spark: SparkSession, folder: str) -> DataFrame:
     """One SOURCE event per table read, appended to the audit table."""
     log = lineage.AuditLog(spark, audit_path(spark))
     sources = _source_events(log, spark, folder)
+    log.flush()
     rows = [_source_rows(name, ev) for name, (_, ev) in sources.items()]
     return rows[0].unionByName(rows[1])
 
@@ -62,6 +63,7 @@ def lineage_transformation(spark: SparkSession, folder: str) -> DataFrame:
     log = lineage.AuditLog(spark, audit_path(spark))
     ledger_id, _ = log.source(ledger(spark, folder), table_path(folder, LEDGER), "parquet")
     _, ev = _net_amount_step(log, spark, folder, ledger_id)
+    log.flush()
     return ev.select(
         "event_id",
         "event_type",
@@ -97,6 +99,7 @@ def lineage_validation(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     scores.unpersist()
+    log.flush()
     return parts[0].unionByName(parts[1])
 
 
@@ -118,6 +121,7 @@ def lineage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     transform_id, _ = _net_amount_step(log, spark, folder, sources[LEDGER][0])
     rec = reconcile(statement(spark, folder), net_amount(ledger(spark, folder)), [KEY], suite_specs(spark, folder), LEFT_PREFIX, RIGHT_PREFIX)
     _, ev = log.reconciliation([sources[STATEMENT][0], transform_id], rec.summary())
+    log.flush()
     return ev.select(
         "event_id",
         "event_type",
@@ -133,6 +137,7 @@ def lineage_rules(spark: SparkSession, folder: str) -> DataFrame:
     log = lineage.AuditLog(spark, audit_path(spark))
     rules = read_table(spark, folder, "quality_rules")
     ev = log.rules(rules)
+    log.flush()
     ids = rules.select("rule_id", lineage.derived_uuid(F.lit(log.run_id), F.col("rule_id")).alias("event_id"))
     return ev.join(ids, "event_id").select(
         "rule_id",

@@ -249,6 +249,7 @@ def validate_and_score_datasets(spark: SparkSession, folder: str, now: dt.dateti
         log = AuditLog(spark, job_path(spark, "audit"))
         for name in datasets(spark, folder):
             log.validation(name, scores.where(F.col("dataset") == name), parent_ids=[])
+        log.flush()
         profile = null_profile(datasets(spark, folder))
         export(profile, job_path(spark, "exports", "null_profile"), "parquet")
         out = scores.orderBy("dataset_pos").select(*SCORE_COLUMNS, reports.band().alias("band"))
