@@ -135,11 +135,10 @@ def inject_duplicates(
 ) -> DataFrame:
     """Give a share of rows the smallest non-NULL ``key`` of the table.
 
-    ``hash_key`` chooses the rows (default: ``key`` itself); the smallest key is a
-    one-row aggregate joined to every row, so it never grows with the data.
+    ``hash_key`` chooses the rows (default: ``key`` itself). The smallest key is
+    a scalar subquery (one aggregate), so nothing is collected or broadcast.
     """
     hk = F.col(key) if hash_key is None else hash_key
-    first = df.agg(F.min(F.col(key)).alias("_first_key"))
+    first = df.agg(F.min(F.col(key))).scalar()
     picked = unit_hash(hk, salt, seed) < F.lit(rate)
-    cols = [F.when(picked, F.col("_first_key")).otherwise(F.col(key)).alias(key) if c == key else F.col(c) for c in df.columns]
-    return df.crossJoin(F.broadcast(first)).select(*cols)
+    return df.withColumn(key, F.when(picked, first).otherwise(F.col(key)))

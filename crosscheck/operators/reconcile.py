@@ -174,10 +174,11 @@ class Reconciliation:
         Input totals are counted on the inputs, since repeated keys make the
         joined rows outnumber them.
         """
-        totals = self.left.agg(F.count(F.lit(1)).cast("long").alias("total_records_source1")).crossJoin(
-            self.right.agg(F.count(F.lit(1)).cast("long").alias("total_records_source2"))
+        total1 = self.left.agg(F.count(F.lit(1)).cast("long")).scalar()
+        total2 = self.right.agg(F.count(F.lit(1)).cast("long")).scalar()
+        out = self.counts().select(
+            total1.alias("total_records_source1"), total2.alias("total_records_source2"), "*"
         )
-        out = totals.crossJoin(self.counts())
         denominator = F.col("total_records_source1") + F.col("missing_in_source1")
         return out.select(
             "total_records_source1",
