@@ -211,3 +211,67 @@ def lineage_export(spark: SparkSession, folder: str) -> DataFrame:
     if not export_lineage(events(spark, folder), path):
         return spark.createDataFrame([], AUDIT_EVENTS).select(*lineage.EVENT_COLUMNS)
     return load(spark, path, "json", schema=AUDIT_EVENTS).select(*lineage.EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+
+_ONCE = "(SELECT DISTINCT ON (event_id) * FROM audit_events)"
+
+LOG_SQL = f"""
+SELECT run_id, seq, event_id, event_type, event_time, parent_event_ids,
+       CAST(len(parent_event_ids) AS INTEGER) AS parent_count
+FROM {_ONCE}
+"""
+
+SUMMARY_SQL = f"""
+SELECT event_type, count(*)::BIGINT AS event_count FROM {_ONCE} GROUP BY ROLLUP (event_type)
+"""
+
+LATEST_SQL = """
+SELECT run_id, event_id, event_type, event_time, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time DESC, seq ASC) AS rn FROM audit_events)
+WHERE rn = 1
+"""
+
+RUN_SUMMARY_SQL = f"""
+SELECT run_id, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type = 'SOURCE')::BIGINT AS sources,
+       count(*) FILTER (WHERE event_type = 'VALIDATION')::BIGINT AS validations,
+       count(*) FILTER (WHERE event_type = 'RECONCILIATION')::BIGINT AS reconciliations,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       CAST(arg_max(reconciliation.match_rate, seq) FILTER (WHERE event_type = 'RECONCILIATION') AS DOUBLE) AS match_rate
+FROM {_ONCE} GROUP BY run_id
+"""
+
+REBUILD_SQL = f"""
+SELECT run_id, seq, event_id, event_type, event_time, parent_event_ids, CAST(event_time AS DATE) AS event_date
+FROM {_ONCE}
+"""
+
+EXPORT_SQL = f"SELECT run_id, seq, event_id, event_type, event_time, parent_event_ids FROM {_ONCE}"
+
+ANCESTORS_SQL = f"""
+WITH RECURSIVE e AS {_ONCE},
+edges AS (SELECT DISTINCT event_id AS child, unnest(parent_event_ids) AS parent FROM e),
+walk(event_id, ancestor_event_id, depth) AS (
+  SELECT child, parent, 1 FROM edges
+  UNION
+  SELECT w.event_id, x.parent, w.depth + 1 FROM walk w JOIN edges x ON w.ancestor_event_id = x.child
+  WHERE w.depth < 64
+)
+SELECT w.event_id, w.ancestor_event_id, CAST(min(w.depth) AS INTEGER) AS depth,
+       bool_or(k.event_id IS NOT NULL) AS ancestor_in_log
+FROM walk w LEFT JOIN (SELECT DISTINCT event_id FROM e) k ON k.event_id = w.ancestor_event_id
+GROUP BY w.event_id, w.ancestor_event_id
+"""
+
+# Query name: (job, reference SQL).
+REFERENCE_SQL = {
+    "lineage_log": (lineage_log, LOG_SQL),
+    "lineage_summary": (lineage_summary, SUMMARY_SQL),
+    "lineage_latest": (lineage_latest, LATEST_SQL),
+    "lineage_run_summary": (lineage_run_summary, RUN_SUMMARY_SQL),
+    "audit_log_rebuild": (audit_log_rebuild, REBUILD_SQL),
+    "lineage_export": (lineage_export, EXPORT_SQL),
+    "lineage_ancestors": (lineage_ancestors, ANCESTORS_SQL),
+}

@@ -105,3 +105,27 @@ def sink_json(spark: SparkSession, folder: str) -> DataFrame:
 def load_statement(spark: SparkSession, folder: str) -> DataFrame:
     """The statement loaded by extension (Parquet), as any reader user would."""
     return load(spark, table_path(folder, "bank_statement"), "auto", schema=BANK_STATEMENT)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
+
+ROUTE_SQL = """
+SELECT upload_id, dataset, file_name, format, format IS NOT NULL AS accepted FROM (
+  SELECT *, CASE
+      WHEN lower(trim(coalesce(declared_type, 'auto'))) = 'csv' THEN 'csv'
+      WHEN lower(trim(coalesce(declared_type, 'auto'))) = 'excel' THEN 'excel'
+      WHEN lower(file_name) LIKE '%.csv' THEN 'csv'
+      WHEN lower(file_name) LIKE '%.xlsx' OR lower(file_name) LIKE '%.xls' THEN 'excel'
+    END AS format
+  FROM uploads)
+"""
+
+STATEMENT_SQL = "SELECT * FROM bank_statement"
+
+# Query name: (job, reference SQL).
+REFERENCE_SQL = {
+    "route_uploads_by_type": (route_uploads_by_type, ROUTE_SQL),
+    "sink_parquet": (sink_parquet, STATEMENT_SQL),
+    "sink_csv": (sink_csv, STATEMENT_SQL),
+    "sink_json": (sink_json, STATEMENT_SQL),
+}

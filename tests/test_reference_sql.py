@@ -1,19 +1,20 @@
 """Every job with reference SQL returns the rows DuckDB computes over the same tables."""
 
+import os
+
 import pytest
 
-from crosscheck.plans import reconciliation
+from crosscheck.plans import audit, derivation, ingestion, profiling, reconciliation
 
 from .oracle import assert_same, duck
 
-CASES = sorted(reconciliation.REFERENCE_SQL.items())
+MODULES = (reconciliation, derivation, audit, profiling, ingestion)
+CASES = sorted((name, case) for m in MODULES for name, case in getattr(m, "REFERENCE_SQL", {}).items())
 
 
-@pytest.mark.parametrize("name,case", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,case", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference(spark, data_root, name, case, scale):
-    import os
-
     folder = os.path.join(data_root, scale)
     job, sql = case
     assert_same(job(spark, folder), duck(folder), sql)
