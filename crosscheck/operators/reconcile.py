@@ -307,7 +307,7 @@ def reconcile(
         .otherwise(F.lit(MATCHED))
     )
     rows = base.withColumn("failed_checks", failed).withColumn("status", status)
-    rec.rows = rows.select("status", *[c for c in rows.columns if c != "status"])
+    rec.rows = rows.select("status", *[quoted(c) for c in rows.columns if c != "status"])
     return rec
 
 
