@@ -15,7 +15,7 @@ derives everything from it:
 Keys use plain equality: NULL keys never match, and repeated keys multiply.
 NULL-key rows are spread over the join's partitions by a salt that takes part in
 the join condition but never changes its outcome, so they do not pile into one
-task. Keys known to be hot on the left can be split with ``hot_keys``: their left
+task; the salt comes from each row's position, so it reads no column. Keys known to be hot on the left can be split with ``hot_keys``: their left
 rows are spread over ``salt_buckets`` buckets and their right rows copied into
 each bucket, and right copies that met no left row in their bucket are dropped
 (a hot key is present on the left, so those right rows are matched elsewhere).
@@ -226,20 +226,20 @@ def reconcile(
     for k in keys:
         any_null_left = any_null_left | quoted(k).isNull()
     # Salt only NULL-key rows: they can never match, so the salt spreads them
-    # over partitions without changing which rows pair. Partition id keeps
-    # copies of one row from landing in a single task.
-    null_salt = F.abs(F.hash(F.spark_partition_id(), *[quoted(c) for c in lside.columns])) % 1024 + 1
-    lsalt = F.when(any_null_left, null_salt).otherwise(F.lit(0))
+    # over partitions without changing which rows pair. The row's position in
+    # its input partition spreads even exact copies, and reads no column, so
+    # column pruning still reaches the scan.
+    spread = F.monotonically_increasing_id() % 1024 + 1
+    lsalt = F.when(any_null_left, spread).otherwise(F.lit(0))
     any_null_right = F.lit(False)
     for k in keys:
         any_null_right = any_null_right | quoted(k).isNull()
-    rnull_salt = F.abs(F.hash(F.spark_partition_id(), *[quoted(c) for c in rside.columns])) % 1024 + 1
-    rsalt = F.when(any_null_right, -rnull_salt).otherwise(F.lit(0))
+    rsalt = F.when(any_null_right, -spread).otherwise(F.lit(0))
 
     hot = list(hot_keys or [])
     if hot and len(keys) == 1:
         is_hot_l = quoted(keys[0]).isin(hot)
-        bucket = F.abs(F.hash(F.spark_partition_id(), *[quoted(c) for c in lside.columns])) % salt_buckets
+        bucket = F.monotonically_increasing_id() % salt_buckets
         lsalt = F.when(is_hot_l, -(bucket + 2000)).otherwise(lsalt)
         rside = rside.withColumn(
             _COPY,
@@ -314,3 +314,27 @@ def reconcile(
 def summary_row(rec: Reconciliation) -> DataFrame:
     """``rec.summary()`` as a function, for ``DataFrame.transform`` chains."""
     return rec.summary()
+
+
+def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose keys appear in no row of ``other`` (NULL keys never match).
+
+    ``other`` is reduced to its distinct non-NULL keys first (partial
+    aggregation absorbs hot keys), then an anti join keeps the rest of ``df``.
+    Both sides join on one struct of (has a NULL key, keys, salt): rows of
+    ``df`` with a NULL key get a salt from their position, which spreads them
+    over the join's partitions, and they can never equal a key of ``other``.
+    """
+    keys = list(keys)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | quoted(k).isNull()
+    salt = F.when(any_null, F.monotonically_increasing_id() % 1024 + 1).otherwise(F.lit(0).cast("long"))
+    probe = F.struct(any_null.alias("n"), *[quoted(k).alias(f"k{i}") for i, k in enumerate(keys)], salt.alias("s"))
+    salted = df.withColumn(_SALT, probe)
+    present = other.select(*[quoted(k) for k in keys])
+    for k in keys:
+        present = present.where(quoted(k).isNotNull())
+    key_struct = F.struct(F.lit(False).alias("n"), *[quoted(k).alias(f"k{i}") for i, k in enumerate(keys)], F.lit(0).cast("long").alias("s"))
+    present = present.select(key_struct.cast(salted.schema[_SALT].dataType).alias(_SALT)).distinct()
+    return salted.join(present, salted[_SALT] == present[_SALT], "left_anti").drop(_SALT)

@@ -20,6 +20,7 @@ from crosscheck.operators.reconcile import (
     label_sides,
     reconcile,
     resolve_checks,
+    unmatched,
 )
 from crosscheck.operators.reports import distribution, threshold_gate
 from crosscheck.operators.topk import top_k_per_group
@@ -91,17 +92,17 @@ def reconcile_matched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_missing_left(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows that no statement line matches, with their own columns."""
-    right = ledger(spark, folder)
-    rec = reconcile(statement(spark, folder).select(KEY), right, [KEY], [], LEFT_PREFIX, RIGHT_PREFIX)
-    return rec.missing_left.select(*[F.col(rec.right_column(c)).alias(c) for c in right.columns])
+    """Ledger rows that no statement line matches, with their own columns.
+
+    The same rows as the ``missing_left`` class of the full reconciliation,
+    found with an anti join against the statement's distinct keys.
+    """
+    return unmatched(ledger(spark, folder), statement(spark, folder), [KEY])
 
 
 def reconcile_missing_right(spark: SparkSession, folder: str) -> DataFrame:
     """Statement lines that no ledger row matches, with their own columns."""
-    left = statement(spark, folder)
-    rec = reconcile(left, ledger(spark, folder).select(KEY), [KEY], [], LEFT_PREFIX, RIGHT_PREFIX)
-    return rec.missing_right.select(*[F.col(rec.left_column(c)).alias(c) for c in left.columns])
+    return unmatched(statement(spark, folder), ledger(spark, folder), [KEY])
 
 
 def reconcile_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
