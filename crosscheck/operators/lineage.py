@@ -109,7 +109,7 @@ class AuditLog:
         self.run_id = run_id or str(uuid.uuid4())
         self.clock = clock or dt.datetime.now()
         self.seq = 0
-        self._pending: list[DataFrame] = []
+        self._pending: list = []
 
     def _next_seq(self, n: int = 1) -> int:
         start = self.seq + 1
@@ -126,9 +126,9 @@ class AuditLog:
         """
         events = events.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_EVENTS.fields])
         if small:
-            events = self.spark.createDataFrame(events.collect(), AUDIT_EVENTS)
-            self._pending.append(events)
-            return events
+            rows = events.collect()
+            self._pending.extend(rows)
+            return self.spark.createDataFrame(rows, AUDIT_EVENTS)
         self._write(events)
         types = [r[0] for r in events.select("event_type").distinct().collect()]
         return self.read().where((F.col("run_id") == self.run_id) & F.col("event_type").isin(types))
@@ -142,10 +142,7 @@ class AuditLog:
         """Write the events held so far in one append."""
         if not self._pending:
             return
-        batch = self._pending[0]
-        for more in self._pending[1:]:
-            batch = batch.unionByName(more)
-        self._write(batch.coalesce(1))
+        self._write(self.spark.createDataFrame(self._pending, AUDIT_EVENTS).coalesce(1))
         self._pending = []
 
     def _one(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosscheck.functions.rules import Rule, RuleError, quote_identifier
+from crosscheck.workspace import in_parallel
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -162,11 +163,12 @@ def validate_all(
     Datasets keep the order of ``tables``; ``dataset_pos`` records it.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts = []
+    jobs = []
     for pos, (name, df) in enumerate(tables.items()):
         own = [r for r in rules if r.dataset == name]
         own.sort(key=lambda r: (r.position if r.position is not None else 0, r.rule_id or 0))
-        parts.append(validate(df, own, dataset=name, dataset_pos=pos))
+        jobs.append(lambda df=df, own=own, name=name, pos=pos: validate(df, own, dataset=name, dataset_pos=pos))
+    parts = in_parallel(jobs)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -25,7 +25,7 @@ from crosscheck.plans.common import KEY, LEDGER, LEFT_PREFIX, RIGHT_PREFIX, STAT
 from crosscheck.plans.validation import load_rules
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import table_path
-from crosscheck.workspace import job_path
+from crosscheck.workspace import in_parallel, job_path
 
 SUMMARY_COLUMNS = [
     "total_records_source1",
@@ -62,10 +62,11 @@ def run_statement_to_ledger(
     rules = load_rules(spark, folder)
     bank, gl = statement(spark, folder), ledger(spark, folder)
 
-    tallies = {}
-    for name, df in ((STATEMENT, bank), (LEDGER, gl)):
-        own = [r for r in rules if r.dataset == name]
-        tallies[name] = _tally(validate(df, own, dataset=name))
+    def tally(name: str, df: DataFrame):
+        return _tally(validate(df, [r for r in rules if r.dataset == name], dataset=name))
+
+    counted = in_parallel([lambda: tally(STATEMENT, bank), lambda: tally(LEDGER, gl)])
+    tallies = {STATEMENT: counted[0], LEDGER: counted[1]}
 
     source_ids = {}
     for name, df in ((STATEMENT, bank), (LEDGER, gl)):

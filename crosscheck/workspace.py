@@ -26,3 +26,19 @@ def shared_root(spark: SparkSession) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """Path of a table written by a job, below the shared folder."""
     return os.path.join(shared_root(spark), "crosscheck", *parts)
+
+
+def in_parallel(tasks):
+    """Run independent Spark jobs from threads and return their results in order.
+
+    Jobs of different tables (each a scan and an aggregate) then share the
+    cluster instead of waiting for one another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
