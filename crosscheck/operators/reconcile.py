@@ -338,3 +338,15 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     key_struct = F.struct(F.lit(False).alias("n"), *[quoted(k).alias(f"k{i}") for i, k in enumerate(keys)], F.lit(0).cast("long").alias("s"))
     present = present.select(key_struct.cast(salted.schema[_SALT].dataType).alias(_SALT)).distinct()
     return salted.join(present, salted[_SALT] == present[_SALT], "left_anti").drop(_SALT)
+
+
+def detect_hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
+    """Keys of ``df`` held by at least ``min_rows`` rows, most frequent first.
+
+    One aggregate over the key column (partial aggregation first). At most
+    ``max_keys`` keys are returned so the list stays small enough to ship in the
+    plan; keys beyond it still reconcile exactly through the plain join.
+    """
+    counts = df.where(quoted(key).isNotNull()).groupBy(quoted(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") >= min_rows).orderBy(F.col("_n").desc(), F.col("_k")).limit(max_keys).collect()
+    return [r["_k"] for r in rows]

@@ -19,6 +19,7 @@ from crosscheck.operators.reconcile import (
     Reconciliation,
     label_sides,
     reconcile,
+    detect_hot_keys,
     resolve_checks,
     unmatched,
 )
@@ -116,6 +117,22 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     return classified(spark, folder).summary()
 
 
+def reconcile_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The default summary with keys that would overload one join task split over buckets.
+
+    A key is hot when it holds more than a quarter of an even share of the
+    statement rows per shuffle partition; its statement rows are spread over
+    buckets and its ledger rows copied to each. The counts equal the plain
+    reconciliation's.
+    """
+    left = statement(spark, folder)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = left.count()
+    hot = detect_hot_keys(left, KEY, max(2, total // (4 * partitions)))
+    rec = reconcile(left, ledger_with_net(spark, folder), [KEY], suite_specs(spark, folder), LEFT_PREFIX, RIGHT_PREFIX, hot_keys=hot)
+    return rec.summary()
+
+
 def reconcile_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of matched and missing rows."""
     return distribution(statement_to_ledger(spark, folder).counts())
@@ -484,6 +501,7 @@ REFERENCE_SQL = {
     "reconcile_missing_right": (reconcile_missing_right, MISSING_RIGHT_SQL),
     "reconcile_discrepancies": (reconcile_discrepancies, DISCREPANCIES_SQL),
     "reconcile_summary": (reconcile_summary, SUMMARY_SQL),
+    "reconcile_hot_keys": (reconcile_hot_keys, SUMMARY_SQL),
     "reconcile_distribution": (reconcile_distribution, DISTRIBUTION_SQL),
     "reconcile_gate": (reconcile_gate, GATE_SQL),
     "reconcile_exception_samples": (reconcile_exception_samples, EXCEPTION_SAMPLES_SQL),

@@ -149,3 +149,21 @@ def test_date_tolerance_counts_days(spark):
     right = spark.createDataFrame([("x", dt.date(2025, 1, 3))], "k string, e date")
     assert _summary(reconcile(left, right, ["k"], ["d:e:2"]))["discrepancies"] == 0
     assert _summary(reconcile(left, right, ["k"], ["d:e:1"]))["discrepancies"] == 1
+
+
+def test_detected_hot_keys_keep_the_counts(spark, data_root):
+    import os
+
+    from crosscheck.operators.derive import net_amount
+    from crosscheck.operators.reconcile import detect_hot_keys
+    from crosscheck.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    left = read_table(spark, folder, "bank_statement")
+    right = net_amount(read_table(spark, folder, "ledger_entries"))
+    hot = detect_hot_keys(left, "reference_number", 2)
+    assert hot
+    specs = ["amount:net_amount:abs:0.01", "currency"]
+    plain = reconcile(left, right, ["reference_number"], specs).summary().collect()
+    salted = reconcile(left, right, ["reference_number"], specs, hot_keys=hot, salt_buckets=4).summary().collect()
+    assert plain == salted
