@@ -93,8 +93,8 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The statement written as one CSV file with a header and read back."""
-    return _round_trip(spark, folder, "csv", "statement_csv", single_file=True)
+    """The statement written as CSV with a header (one part file per task) and read back."""
+    return _round_trip(spark, folder, "csv", "statement_csv")
 
 
 def sink_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,3 +140,23 @@ def test_rule_table_against_brute_force(spark, data_root, scale):
             want = con.execute(_brute_sql(rule, dataset)).fetchall()[0][0]
             assert row["violations"] == want, (rule, row)
             assert row["passed"] == (want == 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_per_upload_against_brute_force(spark, data_root, scale):
+    from crosscheck.operators.validate import usable_rules
+    from crosscheck.plans.validation import validate_per_upload
+
+    folder = os.path.join(data_root, scale)
+    con = duck(folder)
+    df = read_table(spark, folder, "bank_statement")
+    rules, _ = usable_rules(df, [r for r in load_rules(spark, folder) if r.dataset == "bank_statement"])
+    got = {(r["upload_id"], r["rule_id"]): (r["violations"], r["total_rows"]) for r in validate_per_upload(spark, folder).collect()}
+    uploads = [u for (u,) in con.execute("SELECT DISTINCT upload_id FROM bank_statement").fetchall()]
+    assert len(got) == len(uploads) * len(rules)
+    for rule in rules:
+        for u in uploads:
+            view = f"(SELECT * FROM bank_statement WHERE upload_id = {u})"
+            want = con.execute(_brute_sql(rule, view)).fetchall()[0][0]
+            rows = con.execute(f"SELECT count(*) FROM {view}").fetchall()[0][0]
+            assert got[(u, rule.rule_id)] == (want, rows), (u, rule.rule_name)
