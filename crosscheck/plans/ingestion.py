@@ -102,9 +102,14 @@ def sink_json(spark: SparkSession, folder: str) -> DataFrame:
     return _round_trip(spark, folder, "json", "statement_json")
 
 
-def load_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """The statement loaded by extension (Parquet), as any reader user would."""
-    return load(spark, table_path(folder, "bank_statement"), "auto", schema=BANK_STATEMENT)
+def load_auto(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement loaded by its file extension, with its loading recorded as a SOURCE event."""
+    path = table_path(folder, "bank_statement")
+    df = load(spark, path, "auto", schema=BANK_STATEMENT)
+    log = lineage.AuditLog(spark, job_path(spark, "audit"))
+    log.source(df, path, "parquet")
+    log.flush()
+    return df
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.
@@ -128,4 +133,5 @@ REFERENCE_SQL = {
     "sink_parquet": (sink_parquet, STATEMENT_SQL),
     "sink_csv": (sink_csv, STATEMENT_SQL),
     "sink_json": (sink_json, STATEMENT_SQL),
+    "load_auto": (load_auto, STATEMENT_SQL),
 }

@@ -35,6 +35,7 @@ from crosscheck.plans.common import (
     statement,
     suite_specs,
 )
+from crosscheck.sources.files import load
 from crosscheck.sources.sinks import export
 from crosscheck.workspace import job_path
 
@@ -328,13 +329,16 @@ def export_reconciliation(rec: Reconciliation, path: str, fmt: str = "parquet")
     export(rows, path, fmt, partition_by=["status"])
 
 
+def export_reconciliation_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified rows exported as JSON Lines by status and read back."""
+    return export_reconciliation_by_status(spark, folder, "json")
+
+
 def export_reconciliation_by_status(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write the classified rows by status and read them back."""
     rec = classified(spark, folder)
-    path = job_path(spark, "reconciliation_by_status")
+    path = job_path(spark, f"reconciliation_by_status_{fmt.lower()}")
     export_reconciliation(rec, path, fmt)
-    from crosscheck.sources.files import load
-
     back = load(spark, path, fmt, schema=rec.classified.drop("status").schema if fmt.lower() != "csv" else None)
     return back.select(*EXPORT_COLUMNS)
 
@@ -493,8 +497,23 @@ FROM bank_statement
 
 NET_AMOUNT_SQL = "SELECT *, debit_amount - credit_amount AS net_amount FROM ledger_entries"
 
+CLASSIFIED_SQL = _SIDES_SQL + """
+SELECT CASE WHEN _lp IS NULL THEN 'missing_left' WHEN _rp IS NULL THEN 'missing_right'
+            WHEN f1 OR f2 OR f3 OR f4 THEN 'discrepant' ELSE 'matched' END AS status,
+       coalesce(reference_number, r_reference_number) AS reference_number,
+       transaction_id AS bank_transaction_id, amount AS bank_amount, gl_transaction_id AS gl_gl_transaction_id,
+       net_amount AS gl_net_amount,
+       list_filter([CASE WHEN f1 THEN 'amount:net_amount:abs:0.01' END,
+                    CASE WHEN f2 THEN 'transaction_date:posting_date' END,
+                    CASE WHEN f3 THEN 'currency' END,
+                    CASE WHEN f4 THEN 'description' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM j
+"""
+
 # Query name: (job, reference SQL).
 REFERENCE_SQL = {
+    "export_reconciliation_by_status": (export_reconciliation_by_status, CLASSIFIED_SQL),
+    "export_reconciliation": (export_reconciliation_json, CLASSIFIED_SQL),
     "reconcile_rows": (reconcile_rows, ROWS_SQL),
     "reconcile_matched": (reconcile_matched, MATCHED_SQL),
     "reconcile_missing_left": (reconcile_missing_left, MISSING_LEFT_SQL),
