@@ -181,7 +181,11 @@ def rebuild_audit_table(log: DataFrame, path: str) -> None:
 
     Replacing the whole table makes a rerun or a resumed run leave the same rows.
     """
+    # Copies collapse in a map-side partial aggregate first, however many there
+    # are; range partitioning the survivors on (date, id) then spreads a busy
+    # date over several tasks and leaves each task few dates, so files stay few.
     once = lineage.distinct_events(log).withColumn("event_date", F.to_date("event_time"))
+    once = once.repartitionByRange("event_date", "event_id")
     export(once, path, "parquet", partition_by=["event_date"])
 
 
