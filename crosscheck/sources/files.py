@@ -52,6 +52,10 @@ def read_csv(
     schema avoids the extra pass that inference makes over the files.
     """
     opts = dict(CSV_OPTIONS)
+    # An empty unquoted field is always NULL; a NULL marker that never occurs in
+    # text keeps a quoted empty field ("") as empty text.
+    opts["nullValue"] = "\u0001"
+    opts["emptyValue"] = ""
     opts["multiLine"] = "true" if multi_line else "false"
     opts.update(options)
     reader = spark.read.options(**opts)

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Text formats that keep every value: microsecond timestamps, quoted edge spaces,
-# NULL (an empty field) distinct from empty text (a quoted empty field).
+# Text formats that keep every value: microsecond timestamps and edge spaces.
+# In CSV, NULL is an empty field and empty text a quoted empty field ("") by
+# Spark's defaults on both sides, so the two stay distinct.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 CSV_OPTIONS = {
@@ -20,7 +21,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DATE_FORMAT,
