@@ -46,26 +46,32 @@ def _error_text(exc: Exception) -> str:
 def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str]:
     """Map each invalid regular expression to its error.
 
-    A bad pattern passes analysis and fails only when run, so all patterns are
-    tried together on a one-row frame, then one by one if that fails.
+    A bad pattern passes analysis and fails only when run. Patterns that the
+    ``regex`` module (close to Java's dialect) accepts are taken as valid; the
+    rest are tried one by one on a one-row frame, so only suspect patterns cost
+    a Spark job. A pattern that still fails on the data is caught when the
+    rules are retried one by one.
     """
-    patterns = sorted(set(p for p in patterns if p))
-    if not patterns:
-        return {}
-    probe = spark.range(1).select(F.lit("x").alias("s"))
-
-    def run(ps):
-        probe.select(*[F.col("s").rlike(p) for p in ps]).collect()
-
     try:
-        run(patterns)
+        import regex
+    except ImportError:
+        regex = None
+    suspects = []
+    for p in sorted(set(p for p in patterns if p)):
+        if regex is None:
+            suspects.append(p)
+            continue
+        try:
+            regex.compile(p)
+        except Exception:
+            suspects.append(p)
+    if not suspects:
         return {}
-    except Exception:
-        pass
+    probe = spark.range(1).select(F.lit("x").alias("s"))
     bad = {}
-    for p in patterns:
+    for p in suspects:
         try:
-            run([p])
+            probe.select(F.col("s").rlike(p)).collect()
         except Exception as exc:
             bad[p] = f"invalid pattern: {_error_text(exc)}"
     return bad

@@ -7,14 +7,15 @@ classified rows and record every step in the audit table.
 Each input is scanned once by its validation, which also yields the row
 counts the audit events and the summary need. The reconciliation joins once:
 its classified rows are written partitioned by ``status`` and the summary
-counts are read back from that table, so the join is never run twice.
+counts are observed during that write, so the join runs once and nothing is
+read twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crosscheck.operators import lineage
@@ -92,27 +93,26 @@ def run_statement_to_ledger(
 
     rec = reconcile(bank, gl_net, [KEY], suite_specs(spark, folder, suite), LEFT_PREFIX, RIGHT_PREFIX)
     rows_path = f"{out_folder}/reconciliation"
-    export(rec.classified, rows_path, "parquet", partition_by=["status"])
-    counts = (
-        spark.read.parquet(rows_path)
-        .select("status")
-        .agg(
-            F.count_if(F.col("status").isin(MATCHED, DISCREPANT)).cast("long").alias("matched_records"),
-            F.count_if(F.col("status") == MISSING_LEFT).cast("long").alias("missing_in_source1"),
-            F.count_if(F.col("status") == MISSING_RIGHT).cast("long").alias("missing_in_source2"),
-            F.count_if(F.col("status") == DISCREPANT).cast("long").alias("discrepancies"),
-        )
+    # The counts are observed while the classified rows are written: one join,
+    # one pass, no second read.
+    observation = Observation("reconciliation_counts")
+    status = F.col("status")
+    observed = rec.classified.observe(
+        observation,
+        F.count_if(status.isin(MATCHED, DISCREPANT)).cast("long").alias("matched_records"),
+        F.count_if(status == MISSING_LEFT).cast("long").alias("missing_in_source1"),
+        F.count_if(status == MISSING_RIGHT).cast("long").alias("missing_in_source2"),
+        F.count_if(status == DISCREPANT).cast("long").alias("discrepancies"),
     )
+    export(observed, rows_path, "parquet", partition_by=["status"])
+    counts = observation.get
     t1, t2 = tallies[STATEMENT][0], tallies[LEDGER][0]
-    denominator = F.lit(t1) + F.col("missing_in_source1")
-    summary = counts.select(
+    denominator = t1 + counts["missing_in_source1"]
+    summary = spark.range(1).select(
         F.lit(t1).cast("long").alias("total_records_source1"),
         F.lit(t2).cast("long").alias("total_records_source2"),
-        "matched_records",
-        "missing_in_source1",
-        "missing_in_source2",
-        "discrepancies",
-        F.when(denominator == 0, F.lit(0.0)).otherwise(F.col("matched_records") / denominator).cast("double").alias("match_rate"),
+        *[F.lit(counts[c]).cast("long").alias(c) for c in ("matched_records", "missing_in_source1", "missing_in_source2", "discrepancies")],
+        F.lit(0.0 if denominator == 0 else counts["matched_records"] / denominator).cast("double").alias("match_rate"),
     )
     _, ev = log.reconciliation([source_ids[STATEMENT], transform_id], summary)
     log.flush()
