@@ -194,7 +194,7 @@ class Reconciliation:
         )
 
 
-def _salted(side: DataFrame, keys: Sequence[str], salt_expr: Column, mark: str) -> DataFrame:
+def _salted(side: DataFrame, salt_expr: Column, mark: str) -> DataFrame:
     return side.withColumn(mark, F.lit(True)).withColumn(_SALT, salt_expr)
 
 
@@ -210,7 +210,12 @@ def reconcile(
     hot_keys: Sequence | None = None,
     salt_buckets: int = 64,
 ) -> Reconciliation:
-    """Match ``left`` and ``right`` on ``keys`` and classify every row."""
+    """Match ``left`` and ``right`` on ``keys`` and classify every row.
+
+    ``comparisons`` are specs or ``Comparison`` objects checked on matched
+    pairs. ``hot_keys`` (single key only) must be keys present on the left,
+    such as those ``detect_hot_keys`` returns.
+    """
     keys = list(keys)
     if not keys:
         raise ValueError("reconcile needs at least one key column")
@@ -249,8 +254,8 @@ def reconcile(
     elif hot:
         raise ValueError("hot_keys needs a single key column")
 
-    l = _salted(lside, keys, lsalt, _LEFT_MARK).alias("l")
-    r = _salted(rside, keys, rsalt, _RIGHT_MARK).alias("r")
+    l = _salted(lside, lsalt, _LEFT_MARK).alias("l")
+    r = _salted(rside, rsalt, _RIGHT_MARK).alias("r")
     cond = None
     for k in keys + [_SALT]:
         c = F.col(f"l.`{k}`") == F.col(f"r.`{k}`")
@@ -311,11 +316,6 @@ def reconcile(
     return rec
 
 
-def summary_row(rec: Reconciliation) -> DataFrame:
-    """``rec.summary()`` as a function, for ``DataFrame.transform`` chains."""
-    return rec.summary()
-
-
 def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose keys appear in no row of ``other`` (NULL keys never match).
 
