@@ -12,6 +12,8 @@ from crosscheck.sources.sinks import CSV_OPTIONS, JSON_OPTIONS
 
 # File extensions each reader accepts, compared without case.
 EXTENSIONS = {".csv": "csv", ".xlsx": "excel", ".xls": "excel", ".parquet": "parquet", ".json": "json", ".jsonl": "json"}
+# File blocks whose line offsets may be shipped to every task (about 150 bytes each).
+MAX_BROADCAST_BLOCKS = 200_000
 # Declared types that name a reader directly, compared without case or edge spaces.
 DECLARED = {"csv": "csv", "excel": "excel"}
 
@@ -116,8 +118,15 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = lines.join(blocks.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
+        "_file", "_block", "_first", "_offset"
+    )
+    # One row per file block: small next to the lines. Broadcast it when its
+    # size is known to be small, otherwise join by shuffle.
+    blocks = blocks.checkpoint()
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    out = lines.join(blocks, ["_file", "_block"])
     return out.withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")).drop(
         "_block", "_first", "_offset", "_id"
     )
