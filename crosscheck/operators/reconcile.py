@@ -15,10 +15,11 @@ derives everything from it:
 Keys use plain equality: NULL keys never match, and repeated keys multiply.
 NULL-key rows are spread over the join's partitions by a salt that takes part in
 the join condition but never changes its outcome, so they do not pile into one
-task; the salt comes from each row's position, so it reads no column. Keys known to be hot on the left can be split with ``hot_keys``: their left
-rows are spread over ``salt_buckets`` buckets and their right rows copied into
-each bucket, and right copies that met no left row in their bucket are dropped
-(a hot key is present on the left, so those right rows are matched elsewhere).
+task; the salt comes from each row's position, so it reads no column. Hot
+keys can be split: the rows of the side that holds many are spread over
+``salt_buckets`` buckets and the other side's rows copied into each bucket;
+copies that met nothing in their bucket are dropped (the key is on the split
+side, so those rows are matched elsewhere).
 """
 
 from __future__ import annotations
@@ -40,7 +41,6 @@ MISSING_RIGHT = "missing_right"
 _LEFT_MARK = "_left_present"
 _RIGHT_MARK = "_right_present"
 _SALT = "_join_salt"
-_COPY = "_join_copy"
 
 
 def quoted(name: str) -> Column:
@@ -209,12 +209,15 @@ def reconcile(
     null_is_mismatch: bool = False,
     hot_keys: Sequence | None = None,
     salt_buckets: int = 64,
+    hot_right_keys: Sequence | None = None,
 ) -> Reconciliation:
     """Match ``left`` and ``right`` on ``keys`` and classify every row.
 
     ``comparisons`` are specs or ``Comparison`` objects checked on matched
-    pairs. ``hot_keys`` (single key only) must be keys present on the left,
-    such as those ``detect_hot_keys`` returns.
+    pairs. ``hot_keys`` are keys whose left rows are split over
+    ``salt_buckets`` buckets (their right rows copied to each);
+    ``hot_right_keys`` the same with the sides swapped. A split key must be
+    present on its split side, as ``detect_hot_keys`` guarantees. Single key only.
     """
     keys = list(keys)
     if not keys:
@@ -241,18 +244,29 @@ def reconcile(
         any_null_right = any_null_right | quoted(k).isNull()
     rsalt = F.when(any_null_right, -spread).otherwise(F.lit(0))
 
-    hot = list(hot_keys or [])
-    if hot and len(keys) == 1:
-        is_hot_l = quoted(keys[0]).isin(hot)
-        bucket = F.monotonically_increasing_id() % salt_buckets
-        lsalt = F.when(is_hot_l, -(bucket + 2000)).otherwise(lsalt)
-        rside = rside.withColumn(
-            _COPY,
-            F.when(quoted(keys[0]).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(-1))),
-        ).withColumn(_COPY, F.explode(_COPY))
-        rsalt = F.when(F.col(_COPY) >= 0, -(F.col(_COPY) + 2000)).otherwise(rsalt)
-    elif hot:
-        raise ValueError("hot_keys needs a single key column")
+    split_left = list(hot_keys or [])
+    split_right = list(hot_right_keys or [])
+    if (split_left or split_right) and len(keys) != 1:
+        raise ValueError("hot keys need a single key column")
+    lcopy, rcopy = "_left_copy", "_right_copy"
+    bucket = F.monotonically_increasing_id() % salt_buckets
+    if split_left or split_right:
+        key = quoted(keys[0])
+        buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        none = F.array(F.lit(-1))
+        # Split side: each row goes to one bucket. Other side: a copy per bucket.
+        lside = lside.withColumn(lcopy, F.explode(F.when(key.isin(split_right), buckets).otherwise(none)))
+        rside = rside.withColumn(rcopy, F.explode(F.when(key.isin(split_left), buckets).otherwise(none)))
+        lsalt = (
+            F.when(key.isin(split_left), -(bucket + 2000))
+            .when(F.col(lcopy) >= 0, -(F.col(lcopy) + 2000))
+            .otherwise(lsalt)
+        )
+        rsalt = (
+            F.when(key.isin(split_right), -(bucket + 2000))
+            .when(F.col(rcopy) >= 0, -(F.col(rcopy) + 2000))
+            .otherwise(rsalt)
+        )
 
     l = _salted(lside, lsalt, _LEFT_MARK).alias("l")
     r = _salted(rside, rsalt, _RIGHT_MARK).alias("r")
@@ -261,12 +275,16 @@ def reconcile(
         c = F.col(f"l.`{k}`") == F.col(f"r.`{k}`")
         cond = c if cond is None else cond & c
     joined = l.join(r, cond, "full_outer")
-    if hot:
-        # Right copies of a hot key that met no left row in their bucket.
-        joined = joined.where(~(F.col(f"l.{_LEFT_MARK}").isNull() & (F.col(f"r.{_COPY}") >= 0)))
+    if split_left or split_right:
+        # A copy that met no row of the split side in its bucket: the key is on
+        # that side, so the copied row is matched in other buckets.
+        joined = joined.where(
+            ~(F.col(f"l.{_LEFT_MARK}").isNull() & (F.col(f"r.{rcopy}") >= 0))
+            & ~(F.col(f"r.{_RIGHT_MARK}").isNull() & (F.col(f"l.{lcopy}") >= 0))
+        )
 
-    lcols = [c for c in lside.columns if c not in keys]
-    rcols = [c for c in rside.columns if c not in keys and c != _COPY]
+    lcols = [c for c in lside.columns if c not in keys and c != lcopy]
+    rcols = [c for c in rside.columns if c not in keys and c != rcopy]
     select = [F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys]
     select += [F.col(f"l.`{c}`").alias(c) for c in lcols]
     select += [F.col(f"r.`{c}`").alias(c) for c in rcols]
@@ -340,13 +358,28 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return salted.join(present, salted[_SALT] == present[_SALT], "left_anti").drop(_SALT)
 
 
-def detect_hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
-    """Keys of ``df`` held by at least ``min_rows`` rows, most frequent first.
+def detect_hot_keys(
+    left: DataFrame, right: DataFrame | None, key: str, min_rows: int, max_keys: int = 1000
+) -> tuple[list, list]:
+    """Keys holding at least ``min_rows`` rows on a side, split by which side to spread.
 
-    One aggregate over the key column (partial aggregation first). At most
-    ``max_keys`` keys are returned so the list stays small enough to ship in the
-    plan; keys beyond it still reconcile exactly through the plain join.
+    Returns ``(split_left, split_right)``: a key goes to the side where it has
+    more rows. Per-key counts come from key-only scans with partial
+    aggregation; at most ``max_keys`` keys (most rows first) are returned so
+    the lists stay small enough to ship in the plan, and keys beyond them
+    still reconcile exactly through the plain join.
     """
-    counts = df.where(quoted(key).isNotNull()).groupBy(quoted(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") >= min_rows).orderBy(F.col("_n").desc(), F.col("_k")).limit(max_keys).collect()
-    return [r["_k"] for r in rows]
+    k = quoted(key)
+    lc = left.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_l"))
+    if right is None:
+        both = lc.withColumn("_r", F.lit(0))
+    else:
+        rc = right.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
+        both = lc.join(rc, "_k", "full_outer").select(
+            "_k", F.coalesce("_l", F.lit(0)).alias("_l"), F.coalesce("_r", F.lit(0)).alias("_r")
+        )
+    big = F.greatest("_l", "_r")
+    rows = both.where(big >= min_rows).orderBy(big.desc(), F.col("_k")).limit(max_keys).collect()
+    split_left = [r["_k"] for r in rows if r["_l"] >= r["_r"]]
+    split_right = [r["_k"] for r in rows if r["_l"] < r["_r"]]
+    return split_left, split_right

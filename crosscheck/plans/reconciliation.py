@@ -40,13 +40,25 @@ from crosscheck.sources.sinks import export
 from crosscheck.workspace import job_path
 
 MATCH_THRESHOLD = 0.90
+# Rows of one key that one join task should not have to hold; such keys are split.
+HOT_KEY_ROWS = 1_000_000
 
 PAIR_COLUMNS = ["reference_number", "bank_transaction_id", "gl_gl_transaction_id"]
 
 
-def statement_to_ledger(spark: SparkSession, folder: str, specs: list[str] | None = None) -> Reconciliation:
-    """Reconcile the statement against the ledger with net amounts."""
-    return reconcile(statement(spark, folder), ledger_with_net(spark, folder), [KEY], specs or [], LEFT_PREFIX, RIGHT_PREFIX)
+def statement_to_ledger(
+    spark: SparkSession, folder: str, specs: list[str] | None = None, hot_key_rows: int = HOT_KEY_ROWS
+) -> Reconciliation:
+    """Reconcile the statement against the ledger with net amounts.
+
+    Keys with at least ``hot_key_rows`` rows on a side are split over buckets,
+    so no single join task holds them whole.
+    """
+    left, right = statement(spark, folder), ledger_with_net(spark, folder)
+    split_left, split_right = detect_hot_keys(left, right, KEY, hot_key_rows)
+    return reconcile(
+        left, right, [KEY], specs or [], LEFT_PREFIX, RIGHT_PREFIX, hot_keys=split_left, hot_right_keys=split_right
+    )
 
 
 def classified(spark: SparkSession, folder: str) -> Reconciliation:
@@ -119,18 +131,16 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The default summary with keys that would overload one join task split over buckets.
+    """The default summary with every key above an even share of a join task split over buckets.
 
-    A key is hot when it holds more than a quarter of an even share of the
-    statement rows per shuffle partition; its statement rows are spread over
-    buckets and its ledger rows copied to each. The counts equal the plain
-    reconciliation's.
+    A key is split when it holds more than a quarter of an even share of the
+    statement rows per shuffle partition; the side holding more of it is
+    spread over buckets and the other side copied to each. The counts equal
+    the plain reconciliation's.
     """
-    left = statement(spark, folder)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    total = left.count()
-    hot = detect_hot_keys(left, KEY, max(2, total // (4 * partitions)))
-    rec = reconcile(left, ledger_with_net(spark, folder), [KEY], suite_specs(spark, folder), LEFT_PREFIX, RIGHT_PREFIX, hot_keys=hot)
+    total = statement(spark, folder).count()
+    rec = statement_to_ledger(spark, folder, suite_specs(spark, folder), hot_key_rows=max(2, total // (4 * partitions)))
     return rec.summary()
 
 

@@ -79,7 +79,7 @@ def test_swapping_sides_swaps_missing(sides):
 def test_hot_keys_give_the_same_rows(sides):
     _, left, right = sides
     plain = reconcile(left, right, ["k"], ["a:b:abs:0.01"])
-    salted = reconcile(left, right, ["k"], ["a:b:abs:0.01"], hot_keys=["E", "A"], salt_buckets=3)
+    salted = reconcile(left, right, ["k"], ["a:b:abs:0.01"], hot_keys=["E"], hot_right_keys=["A"], salt_buckets=3)
     assert _summary(plain) == _summary(salted)
     cols = ["status", "k", "bank_a", "gl_b"]
     assert sorted(map(tuple, plain.classified.select(cols).collect()), key=str) == sorted(
@@ -161,9 +161,15 @@ def test_detected_hot_keys_keep_the_counts(spark, data_root):
     folder = os.path.join(data_root, "odd")
     left = read_table(spark, folder, "bank_statement")
     right = net_amount(read_table(spark, folder, "ledger_entries"))
-    hot = detect_hot_keys(left, "reference_number", 2)
-    assert hot
+    split_left, split_right = detect_hot_keys(left, right, "reference_number", 2)
+    assert split_left and split_right
     specs = ["amount:net_amount:abs:0.01", "currency"]
-    plain = reconcile(left, right, ["reference_number"], specs).summary().collect()
-    salted = reconcile(left, right, ["reference_number"], specs, hot_keys=hot, salt_buckets=4).summary().collect()
-    assert plain == salted
+    plain = reconcile(left, right, ["reference_number"], specs)
+    salted = reconcile(
+        left, right, ["reference_number"], specs, hot_keys=split_left, hot_right_keys=split_right, salt_buckets=4
+    )
+    assert plain.summary().collect() == salted.summary().collect()
+    cols = ["status", "reference_number", "bank_transaction_id", "gl_gl_transaction_id"]
+    assert sorted(map(tuple, plain.classified.select(cols).collect()), key=str) == sorted(
+        map(tuple, salted.classified.select(cols).collect()), key=str
+    )
