@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crosscheck.operators import lineage
 from crosscheck.operators.derive import net_amount
-from crosscheck.operators.reconcile import reconcile
-from crosscheck.plans.common import KEY, LEDGER, LEFT_PREFIX, RIGHT_PREFIX, STATEMENT, ledger, statement, suite_specs
+from crosscheck.plans.common import LEDGER, STATEMENT, ledger, statement, suite_specs
+from crosscheck.plans.reconciliation import statement_to_ledger
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import read_table, table_path
 from crosscheck.workspace import job_path
@@ -119,7 +119,7 @@ def lineage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     log = lineage.AuditLog(spark, audit_path(spark))
     sources = _source_events(log, spark, folder)
     transform_id, _ = _net_amount_step(log, spark, folder, sources[LEDGER][0])
-    rec = reconcile(statement(spark, folder), net_amount(ledger(spark, folder)), [KEY], suite_specs(spark, folder), LEFT_PREFIX, RIGHT_PREFIX)
+    rec = statement_to_ledger(spark, folder, suite_specs(spark, folder))
     _, ev = log.reconciliation([sources[STATEMENT][0], transform_id], rec.summary())
     log.flush()
     return ev.select(

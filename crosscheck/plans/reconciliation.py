@@ -180,7 +180,9 @@ def reconcile_common_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Summary comparing every shared non-key column exactly."""
     left, right = statement(spark, folder), ledger(spark, folder)
     specs = [Comparison(c, c, label=c) for c in common_columns(left, right, [KEY])]
-    return reconcile(left, right, [KEY], specs, LEFT_PREFIX, RIGHT_PREFIX).summary()
+    split_left, split_right = detect_hot_keys(left, right, KEY, HOT_KEY_ROWS)
+    rec = reconcile(left, right, [KEY], specs, LEFT_PREFIX, RIGHT_PREFIX, hot_keys=split_left, hot_right_keys=split_right)
+    return rec.summary()
 
 
 def reconcile_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:

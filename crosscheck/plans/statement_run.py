@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from crosscheck.operators import lineage
 from crosscheck.operators.derive import net_amount
-from crosscheck.operators.reconcile import DISCREPANT, MATCHED, MISSING_LEFT, MISSING_RIGHT, reconcile
+from crosscheck.operators.reconcile import DISCREPANT, MATCHED, MISSING_LEFT, MISSING_RIGHT, detect_hot_keys, reconcile
 from crosscheck.operators.validate import validate
 from crosscheck.plans.common import KEY, LEDGER, LEFT_PREFIX, RIGHT_PREFIX, STATEMENT, ledger, statement, suite_specs
+from crosscheck.plans.reconciliation import HOT_KEY_ROWS
 from crosscheck.plans.validation import load_rules
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import table_path
@@ -91,7 +92,17 @@ def run_statement_to_ledger(
         output_rows=tallies[LEDGER][0],
     )
 
-    rec = reconcile(bank, gl_net, [KEY], suite_specs(spark, folder, suite), LEFT_PREFIX, RIGHT_PREFIX)
+    split_left, split_right = detect_hot_keys(bank, gl_net, KEY, HOT_KEY_ROWS)
+    rec = reconcile(
+        bank,
+        gl_net,
+        [KEY],
+        suite_specs(spark, folder, suite),
+        LEFT_PREFIX,
+        RIGHT_PREFIX,
+        hot_keys=split_left,
+        hot_right_keys=split_right,
+    )
     rows_path = f"{out_folder}/reconciliation"
     # The counts are observed while the classified rows are written: one join,
     # one pass, no second read.
