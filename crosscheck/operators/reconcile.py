@@ -370,14 +370,13 @@ def detect_hot_keys(
     still reconcile exactly through the plain join.
     """
     k = quoted(key)
-    lc = left.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_l"))
-    if right is None:
-        both = lc.withColumn("_r", F.lit(0))
-    else:
-        rc = right.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
-        both = lc.join(rc, "_k", "full_outer").select(
-            "_k", F.coalesce("_l", F.lit(0)).alias("_l"), F.coalesce("_r", F.lit(0)).alias("_r")
+    sides = left.where(k.isNotNull()).select(k.alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+    if right is not None:
+        sides = sides.unionByName(
+            right.where(k.isNotNull()).select(k.alias("_k"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
         )
+    # One shuffle by key for both sides, after map-side partial sums.
+    both = sides.groupBy("_k").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     big = F.greatest("_l", "_r")
     rows = both.where(big >= min_rows).orderBy(big.desc(), F.col("_k")).limit(max_keys).collect()
     split_left = [r["_k"] for r in rows if r["_l"] >= r["_r"]]
