@@ -24,7 +24,7 @@ from crosscheck.operators.reconcile import (
     unmatched,
 )
 from crosscheck.operators.reports import distribution, threshold_gate
-from crosscheck.operators.topk import top_k_per_group
+from crosscheck.operators.topk import top_k, top_k_per_group
 from crosscheck.plans.common import (
     KEY,
     LEFT_PREFIX,
@@ -203,6 +203,37 @@ def reconcile_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SKEW_REPORT_SIZE = 100
+
+
+def reconcile_skew_report(spark: SparkSession, folder: str, top: int = SKEW_REPORT_SIZE) -> DataFrame:
+    """The keys that produce the most joined pairs, with their share of all pairs.
+
+    Rows per key on each side come from key-only partial counts; pairs are
+    their product. Used to choose keys to split before a large reconciliation.
+    """
+    per_key = (
+        statement(spark, folder)
+        .where(F.col(KEY).isNotNull())
+        .select(KEY, F.lit(1).alias("l"), F.lit(0).alias("r"))
+        .unionByName(ledger(spark, folder).where(F.col(KEY).isNotNull()).select(KEY, F.lit(0).alias("l"), F.lit(1).alias("r")))
+        .groupBy(KEY)
+        .agg(F.sum("l").cast("long").alias("left_rows"), F.sum("r").cast("long").alias("right_rows"))
+        .withColumn("joined_pairs", F.col("left_rows") * F.col("right_rows"))
+    )
+    total = per_key.agg(F.sum("joined_pairs")).scalar()
+    order = [F.col("joined_pairs").desc(), F.col("left_rows").desc(), F.col(KEY)]
+    ranked = top_k(per_key.where(F.col("joined_pairs") > 0), order, top)
+    return ranked.select(
+        F.col("rank").cast("int"),
+        KEY,
+        "left_rows",
+        "right_rows",
+        "joined_pairs",
+        (F.col("joined_pairs") / total).cast("double").alias("pair_share"),
+    )
+
+
 def _single_comparison(spark: SparkSession, folder: str, spec: str) -> DataFrame:
     rec = statement_to_ledger(spark, folder, [spec])
     check = rec.checks[0]
@@ -522,8 +553,23 @@ SELECT CASE WHEN _lp IS NULL THEN 'missing_left' WHEN _rp IS NULL THEN 'missing_
 FROM j
 """
 
+SKEW_REPORT_SQL = """
+WITH k AS (
+  SELECT reference_number, sum(l)::BIGINT AS left_rows, sum(r)::BIGINT AS right_rows FROM (
+    SELECT reference_number, 1 AS l, 0 AS r FROM bank_statement WHERE reference_number IS NOT NULL
+    UNION ALL SELECT reference_number, 0, 1 FROM ledger_entries WHERE reference_number IS NOT NULL)
+  GROUP BY reference_number),
+p AS (SELECT *, left_rows * right_rows AS joined_pairs FROM k)
+SELECT CAST(row_number() OVER (ORDER BY joined_pairs DESC, left_rows DESC, reference_number) AS INTEGER) AS rank,
+       reference_number, left_rows, right_rows, joined_pairs,
+       CAST(joined_pairs / (SELECT sum(joined_pairs) FROM p) AS DOUBLE) AS pair_share
+FROM p WHERE joined_pairs > 0
+ORDER BY joined_pairs DESC, left_rows DESC, reference_number LIMIT 100
+"""
+
 # Query name: (job, reference SQL).
 REFERENCE_SQL = {
+    "reconcile_skew_report": (reconcile_skew_report, SKEW_REPORT_SQL),
     "export_reconciliation_by_status": (export_reconciliation_by_status, CLASSIFIED_SQL),
     "export_reconciliation": (export_reconciliation_json, CLASSIFIED_SQL),
     "reconcile_rows": (reconcile_rows, ROWS_SQL),
