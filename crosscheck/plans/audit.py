@@ -9,8 +9,10 @@ from crosscheck.operators import lineage
 from crosscheck.operators.derive import net_amount
 from crosscheck.plans.common import LEDGER, STATEMENT, ledger, statement, suite_specs
 from crosscheck.plans.reconciliation import statement_to_ledger
+from crosscheck.plans.validation import dataset_scores, rule_results
 from crosscheck.sources.sinks import export
-from crosscheck.sources.tables import read_table, table_path
+from crosscheck.sources.files import load
+from crosscheck.sources.tables import AUDIT_EVENTS, read_table, table_path
 from crosscheck.workspace import job_path
 
 
@@ -77,11 +79,9 @@ def lineage_transformation(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineage_validation(spark: SparkSession, folder: str) -> DataFrame:
     """One VALIDATION event per dataset, parented by its SOURCE event."""
-    from crosscheck.plans.validation import _scores, rule_results
-
     log = lineage.AuditLog(spark, audit_path(spark))
     sources = _source_events(log, spark, folder)
-    scores = _scores(spark, folder, rule_results(spark, folder)).cache()
+    scores = dataset_scores(spark, folder, rule_results(spark, folder)).cache()
     parts = []
     for name, (source_id, _) in sources.items():
         _, ev = log.validation(name, scores.where(F.col("dataset") == name), [source_id])
@@ -208,9 +208,6 @@ def export_lineage(log: DataFrame, path: str) -> bool:
 
 def lineage_export(spark: SparkSession, folder: str) -> DataFrame:
     """The log exported as JSON Lines and read back with the audit schema."""
-    from crosscheck.sources.files import load
-    from crosscheck.sources.tables import AUDIT_EVENTS
-
     path = job_path(spark, "lineage_export")
     if not export_lineage(events(spark, folder), path):
         return spark.createDataFrame([], AUDIT_EVENTS).select(*lineage.EVENT_COLUMNS)

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from crosscheck.functions.rules import Rule, rules_from_rows
 from crosscheck.operators import reports
+from crosscheck.operators.lineage import AuditLog
+from crosscheck.operators.profile import null_profile
 from crosscheck.operators.validate import validate, validate_all, validate_groups, violating_rows
 from crosscheck.plans.common import LEDGER, MAX_DEFINITIONS, STATEMENT, ledger, statement
 from crosscheck.sources.files import read_csv
@@ -126,7 +128,8 @@ def validation_detail(spark: SparkSession, folder: str) -> DataFrame:
     return reports.detail(rule_results(spark, folder)).select(*DETAIL_COLUMNS)
 
 
-def _scores(spark: SparkSession, folder: str, results: DataFrame | None = None) -> DataFrame:
+def dataset_scores(spark: SparkSession, folder: str, results: DataFrame | None = None) -> DataFrame:
+    """Score rows of every dataset, also those without rules, from rule results (computed if not given)."""
     tables = datasets(spark, folder)
     results = rule_results(spark, folder) if results is None else results
     # Datasets without rules still get a row; their sizes come from one count each.
@@ -149,12 +152,12 @@ SCORE_COLUMNS = ["dataset", "total_rows", "rules_applied", "rules_passed", "rule
 
 def validation_score(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset: rules applied, passed, failed, violations and score."""
-    return _scores(spark, folder).orderBy("dataset_pos").select(*SCORE_COLUMNS)
+    return dataset_scores(spark, folder).orderBy("dataset_pos").select(*SCORE_COLUMNS)
 
 
 def validation_score_band(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's score and colour band."""
-    return _scores(spark, folder).select("dataset", "validation_score", reports.band().alias("band"))
+    return dataset_scores(spark, folder).select("dataset", "validation_score", reports.band().alias("band"))
 
 
 def validation_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +180,7 @@ def validation_top_failing(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each dataset's share of passing rules reaches the threshold."""
-    scores = _scores(spark, folder)
+    scores = dataset_scores(spark, folder)
     share = F.when(F.col("rules_applied") == 0, F.lit(0.0)).otherwise(F.col("rules_passed") / F.col("rules_applied"))
     gated = reports.threshold_gate(scores.withColumn("pass_share", share.cast("double")), "pass_share", VALIDATION_THRESHOLD)
     return gated.select("dataset", "pass_share", "threshold", "gate_passed")
@@ -237,12 +240,9 @@ def export_validation_detail(spark: SparkSession, folder: str, now: dt.datetime
 
 def validate_and_score_datasets(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Validate both tables, score and band them, export the reports and audit the run."""
-    from crosscheck.operators.lineage import AuditLog
-    from crosscheck.operators.profile import null_profile
-
     results = rule_results(spark, folder).cache()
     try:
-        scores = _scores(spark, folder, results).cache()
+        scores = dataset_scores(spark, folder, results).cache()
         stamp_now = now or dt.datetime.now()
         _stamped_export(reports.detail(results).select(*DETAIL_COLUMNS), spark, "validation_detail", stamp_now)
         _stamped_export(scores.orderBy("dataset_pos").select(*SCORE_COLUMNS), spark, "validation_summary", stamp_now)
