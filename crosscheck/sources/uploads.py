@@ -71,7 +71,7 @@ def parse_lines(
     fields: Sequence[str] = STATEMENT_FIELDS,
     header_line: int = 1,
 ) -> DataFrame:
-    """Classify every line: ``_accepted`` rows carry typed fields, others a ``reason``.
+    """Classify every line: accepted lines carry typed fields and a NULL ``reason``, others a reason.
 
     Output columns: ``upload_id, line_no, line`` (cleaned), the typed fields,
     ``reason`` (NULL when accepted). Header and blank lines are dropped.

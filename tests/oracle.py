@@ -33,7 +33,7 @@ def _norm(v):
             return ("f", "nan")
         return ("f", round(v, 9))
     if isinstance(v, int):
-        return ("f", float(v)) if False else v
+        return v
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
