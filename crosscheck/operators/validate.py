@@ -94,30 +94,28 @@ def usable_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[Rule], dict
 
 
 def _counts(df: DataFrame, rules: Sequence[Rule], indices: Sequence[int]) -> tuple[int, dict[int, int], dict[int, str]]:
-    """Row count and violations per rule index, in one scan when possible."""
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    aggs += [rules[i].aggregate(df).cast("long").alias(f"_r{i}") for i in indices]
-    try:
+    """Row count and violations per rule index: one scan for all rules, rule by rule only if that fails."""
+
+    def run(idx: Sequence[int]) -> tuple[int, dict[int, int]]:
+        aggs = [F.count(F.lit(1)).alias("_total")]
+        aggs += [rules[i].aggregate(df).cast("long").alias(f"_r{i}") for i in idx]
         row = df.agg(*aggs).collect()[0]
-        return row["_total"], {i: row[f"_r{i}"] for i in indices}, {}
-    except Exception:
-        if len(indices) <= 1:
-            total = df.agg(F.count(F.lit(1))).collect()[0][0]
-            if not indices:
-                return total, {}, {}
-            try:
-                row = df.agg(*aggs).collect()[0]
-                return row["_total"], {indices[0]: row[f"_r{indices[0]}"]}, {}
-            except Exception as exc:
-                return total, {}, {indices[0]: f"condition failed: {_error_text(exc)}"}
-    total = None
-    counts: dict[int, int] = {}
-    errors: dict[int, str] = {}
+        return row["_total"], {i: row[f"_r{i}"] for i in idx}
+
+    try:
+        total, counts = run(indices)
+        return total, counts, {}
+    except Exception:  # some rule fails at run time; find which
+        pass
+    total, counts, errors = None, {}, {}
     for i in indices:
-        t, c, e = _counts(df, rules, [i])
-        total = t
-        counts.update(c)
-        errors.update(e)
+        try:
+            total, one = run([i])
+            counts.update(one)
+        except Exception as exc:
+            errors[i] = f"condition failed: {_error_text(exc)}"
+    if total is None:
+        total = df.agg(F.count(F.lit(1))).collect()[0][0]
     return total, counts, errors
 
 

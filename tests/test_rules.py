@@ -160,3 +160,16 @@ def test_per_upload_against_brute_force(spark, data_root, scale):
             want = con.execute(_brute_sql(rule, view)).fetchall()[0][0]
             rows = con.execute(f"SELECT count(*) FROM {view}").fetchall()[0][0]
             assert got[(u, rule.rule_id)] == (want, rows), (u, rule.rule_name)
+
+
+def test_runtime_failure_is_isolated(spark):
+    # A condition that analyses but fails while running (an ANSI cast error on made-up text).
+    df = spark.createDataFrame([("1",), ("x",)], "v string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        got = _violations(df, [Rule("custom", "v", name="bad", condition="CAST(v AS INT) > 0"), Rule("not_null", "v", name="ok")])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got["ok"] == (0, True, None)
+    assert got["bad"][:2] == (0, False) and got["bad"][2].startswith("condition failed")
