@@ -306,9 +306,11 @@ def ancestors(events: DataFrame, max_depth: int = 1000, checkpoint_every: int =
     """
     ev = distinct_events(events)
     known = ev.select(F.col("event_id").alias("ancestor_event_id")).withColumn("ancestor_in_log", F.lit(True))
-    edges = ev.select(F.col("event_id").alias("child"), F.explode("parent_event_ids").alias("parent")).distinct()
+    # Every round joins with the edges, so they are computed once.
+    edges = ev.select(F.col("event_id").alias("child"), F.explode("parent_event_ids").alias("parent")).distinct().checkpoint()
     frontier = edges.select(F.col("child").alias("event_id"), F.col("parent").alias("ancestor_event_id"), F.lit(1).alias("depth"))
     found = frontier
+    held = []
     depth = 1
     while depth < max_depth:
         nxt = (
@@ -323,6 +325,7 @@ def ancestors(events: DataFrame, max_depth: int = 1000, checkpoint_every: int =
             nxt = nxt.checkpoint()
         else:
             nxt = nxt.cache()
+            held.append(nxt)
         if nxt.isEmpty():
             break
         found = found.unionByName(nxt)
@@ -330,10 +333,14 @@ def ancestors(events: DataFrame, max_depth: int = 1000, checkpoint_every: int =
             found = found.checkpoint()
         frontier = nxt
         depth += 1
-    out = found.join(known, "ancestor_event_id", "left")
-    return out.select(
+    out = found.join(known, "ancestor_event_id", "left").select(
         "event_id",
         "ancestor_event_id",
         F.col("depth").cast("int"),
         F.coalesce(F.col("ancestor_in_log"), F.lit(False)).alias("ancestor_in_log"),
     )
+    # The result is written once; the rounds held in memory can then go.
+    out = out.checkpoint()
+    for frame in held:
+        frame.unpersist()
+    return out
