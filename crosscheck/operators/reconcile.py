@@ -194,6 +194,15 @@ class Reconciliation:
         )
 
 
+def _bucket_counts(keys, default: int) -> dict:
+    """``{key: buckets}`` from a mapping, or from a list of keys with ``default`` buckets each."""
+    if not keys:
+        return {}
+    if isinstance(keys, dict):
+        return {k: max(1, int(n)) for k, n in keys.items()}
+    return {k: default for k in keys}
+
+
 def _salted(side: DataFrame, salt_expr: Column, mark: str) -> DataFrame:
     return side.withColumn(mark, F.lit(True)).withColumn(_SALT, salt_expr)
 
@@ -214,10 +223,11 @@ def reconcile(
     """Match ``left`` and ``right`` on ``keys`` and classify every row.
 
     ``comparisons`` are specs or ``Comparison`` objects checked on matched
-    pairs. ``hot_keys`` are keys whose left rows are split over
-    ``salt_buckets`` buckets (their right rows copied to each);
-    ``hot_right_keys`` the same with the sides swapped. A split key must be
-    present on its split side, as ``detect_hot_keys`` guarantees. Single key only.
+    pairs. ``hot_keys`` are keys whose left rows are split over buckets (their
+    right rows copied to each), given as a list (``salt_buckets`` buckets each)
+    or as ``{key: buckets}``; ``hot_right_keys`` the same with the sides
+    swapped. A split key must be present on its split side, as
+    ``detect_hot_keys`` guarantees. Single key only.
     """
     keys = list(keys)
     if not keys:
@@ -244,26 +254,34 @@ def reconcile(
         any_null_right = any_null_right | quoted(k).isNull()
     rsalt = F.when(any_null_right, -spread).otherwise(F.lit(0))
 
-    split_left = list(hot_keys or [])
-    split_right = list(hot_right_keys or [])
+    split_left = _bucket_counts(hot_keys, salt_buckets)
+    split_right = _bucket_counts(hot_right_keys, salt_buckets)
     if (split_left or split_right) and len(keys) != 1:
         raise ValueError("hot keys need a single key column")
     lcopy, rcopy = "_left_copy", "_right_copy"
-    bucket = F.monotonically_increasing_id() % salt_buckets
     if split_left or split_right:
         key = quoted(keys[0])
-        buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
         none = F.array(F.lit(-1))
-        # Split side: each row goes to one bucket. Other side: a copy per bucket.
-        lside = lside.withColumn(lcopy, F.explode(F.when(key.isin(split_right), buckets).otherwise(none)))
-        rside = rside.withColumn(rcopy, F.explode(F.when(key.isin(split_left), buckets).otherwise(none)))
+
+        def buckets_of(split: dict) -> Column:
+            """Bucket count of the row's key when it is split, else NULL."""
+            if not split:
+                return F.lit(None).cast("long")
+            pairs = [x for k, n in split.items() for x in (F.lit(k), F.lit(int(n)).cast("long"))]
+            return F.element_at(F.create_map(*pairs), key)
+
+        nl, nr = buckets_of(split_left), buckets_of(split_right)
+        position = F.monotonically_increasing_id()
+        # Split side: each row goes to one of its key's buckets. Other side: a copy per bucket.
+        lside = lside.withColumn(lcopy, F.explode(F.when(nr.isNotNull(), F.sequence(F.lit(0).cast("long"), nr - 1)).otherwise(none)))
+        rside = rside.withColumn(rcopy, F.explode(F.when(nl.isNotNull(), F.sequence(F.lit(0).cast("long"), nl - 1)).otherwise(none)))
         lsalt = (
-            F.when(key.isin(split_left), -(bucket + 2000))
+            F.when(nl.isNotNull(), -(position % nl + 2000))
             .when(F.col(lcopy) >= 0, -(F.col(lcopy) + 2000))
             .otherwise(lsalt)
         )
         rsalt = (
-            F.when(key.isin(split_right), -(bucket + 2000))
+            F.when(nr.isNotNull(), -(position % nr + 2000))
             .when(F.col(rcopy) >= 0, -(F.col(rcopy) + 2000))
             .otherwise(rsalt)
         )
@@ -359,15 +377,22 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def detect_hot_keys(
-    left: DataFrame, right: DataFrame | None, key: str, min_rows: int, max_keys: int = 1000
-) -> tuple[list, list]:
-    """Keys holding at least ``min_rows`` rows on a side, split by which side to spread.
-
-    Returns ``(split_left, split_right)``: a key goes to the side where it has
-    more rows. Per-key counts come from key-only scans with partial
-    aggregation; at most ``max_keys`` keys (most rows first) are returned so
-    the lists stay small enough to ship in the plan, and keys beyond them
-    still reconcile exactly through the plain join.
+    left: DataFrame,
+    right: DataFrame | None,
+    key: str,
+    min_rows: int,
+    max_keys: int = 1000,
+    max_buckets: int = 4096,
+) -> tuple[dict, dict]:
+    """Keys holding at least ``min_rows`` rows on a side, with how many buckets to split them into.
+
+    Returns ``({key: buckets} to split on the left, {key: buckets} to split on
+    the right)``: a key is split on the side where it has more rows, into about
+    one bucket per ``min_rows`` rows (at most ``max_buckets``). Per-key counts
+    come from key-only scans with partial aggregation; at most ``max_keys``
+    keys (most rows first) are returned so the maps stay small enough to ship
+    in the plan, and keys beyond them still reconcile exactly through the
+    plain join.
     """
     k = quoted(key)
     sides = left.where(k.isNotNull()).select(k.alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
@@ -379,6 +404,10 @@ def detect_hot_keys(
     both = sides.groupBy("_k").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     big = F.greatest("_l", "_r")
     rows = both.where(big >= min_rows).orderBy(big.desc(), F.col("_k")).limit(max_keys).collect()
-    split_left = [r["_k"] for r in rows if r["_l"] >= r["_r"]]
-    split_right = [r["_k"] for r in rows if r["_l"] < r["_r"]]
+
+    def buckets(n: int) -> int:
+        return max(2, min(max_buckets, -(-n // max(1, min_rows))))
+
+    split_left = {r["_k"]: buckets(r["_l"]) for r in rows if r["_l"] >= r["_r"]}
+    split_right = {r["_k"]: buckets(r["_r"]) for r in rows if r["_l"] < r["_r"]}
     return split_left, split_right
