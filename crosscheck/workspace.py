@@ -2,26 +2,34 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor can read it back, and it outlives lost executors). The folder
-is read from the session and never chosen here.
+is read from the session; only a local-mode session without one gets a scratch
+folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+
+    A session running in local mode without one gets a fresh scratch folder
+    as its checkpoint folder; on a cluster the setting is required, since a
+    machine-local folder is not shared.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return root
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crosscheck-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach")
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
