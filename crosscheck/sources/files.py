@@ -101,13 +101,14 @@ def load(
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text lines of every file with ``file_path`` and ``line_no`` (from 1 within the file).
+def _numbered_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Text lines of every file with ``line_no`` (from 1 within the file) and the file's first line.
 
     Lines of one file block are read in order by one task, so a row's position
     in its block is its id minus the block's first id. Each block's offset is
     the number of lines in the earlier blocks of the same file, from a small
-    aggregate with one row per block.
+    aggregate with one row per block; the same aggregate keeps each file's
+    first line as ``_header``. Returns the lines and the block table.
     """
     lines = spark.read.text(path).select(
         "*",
@@ -115,41 +116,64 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
-        "_file", "_block", "_first", "_offset"
+    blocks = lines.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"), F.min_by("value", "_id").alias("_head")
+    )
+    by_file = Window.partitionBy("_file").orderBy("_block")
+    blocks = blocks.select(
+        "_file",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.first("_head").over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_header"),
     )
     # One row per file block: small next to the lines. Broadcast it when its
     # size is known to be small, otherwise join by shuffle.
     blocks = blocks.checkpoint()
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
-    out = lines.join(blocks, ["_file", "_block"])
-    return out.withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")).drop(
-        "_block", "_first", "_offset", "_id"
-    )
+    small = blocks.count() <= MAX_BROADCAST_BLOCKS
+    out = lines.join(F.broadcast(blocks) if small else blocks, ["_file", "_block"])
+    out = out.withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
+    return out.drop("_block", "_first", "_offset", "_id"), blocks
+
 
+def _header_names(header: Column) -> Column:
+    """Column names of a header line: comma-separated, a leading U+FEFF dropped, names trimmed."""
+    return F.transform(F.split(F.regexp_replace(header, "^\ufeff", ""), ","), lambda x: F.trim(x))
 
-def read_csv_records(spark: SparkSession, path: str | list[str], header_line: int = 1) -> DataFrame:
+
+def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV files line by line, every field as text, keeping each record's line number.
 
-    Line ``header_line`` of a file names the columns (a leading U+FEFF is
-    ignored) and is not a record; blank lines are skipped; fields split on
-    commas, a quoted field runs to its closing quote on its line with doubled
-    quotes meaning one; empty fields are NULL, missing trailing fields NULL and
-    extra fields dropped. Partition columns of the folder layout are kept. Column
-    names come from the header of the first file read.
+    Line 1 of each file names its columns (a leading U+FEFF is ignored) and is
+    not a record; blank lines are skipped; fields split on commas, a quoted
+    field runs to its closing quote on its line with doubled quotes meaning
+    one; empty fields are NULL, missing trailing fields NULL and fields beyond
+    the header dropped. Fields are matched to names by each file's own header,
+    so files may order their columns differently; the output has every name
+    any header carries, in the order of the first file (by path) that has it.
+    Partition columns of the folder layout are kept.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
+    lines, blocks = _numbered_lines(spark, path)
+    heads = blocks.select("_file", F.posexplode(_header_names(F.col("_header"))).alias("pos", "name"))
+    first_seen = F.min(F.struct(F.col("_file"), F.col("pos"))).alias("first")
+    named = heads.groupBy("name").agg(first_seen).orderBy("first", "name").collect()
+    if not named:
         raise ValueError(f"no lines in {path!r}")
-    header = first[0]["value"].lstrip("\ufeff").rstrip("\r")
-    names = [n.strip() for n in header.split(",")]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    lines = _numbered_lines(spark, path)
-    extra = [c for c in lines.columns if c not in ("value", "_file", "line_no")]
-    records = lines.where((F.col("line_no") != header_line) & (F.col("value") != ""))
+    names = [r["name"] for r in named]
+    width = blocks.agg(F.max(F.size(_header_names(F.col("_header"))))).collect()[0][0]
+    generic = ", ".join(f"c{i} string" for i in range(width))
+    extra = [c for c in lines.columns if c not in ("value", "_file", "_header", "line_no")]
+    records = lines.where((F.col("line_no") != 1) & (F.col("value") != ""))
     opts = {"escape": '"', "quote": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = records.select(*extra, "line_no", F.from_csv(F.col("value"), schema.simpleString(), opts).alias("_r"))
-    return parsed.select(*extra, "line_no", *[F.col("_r").getField(n).alias(n) for n in names])
+    parsed = records.select(
+        *extra,
+        "line_no",
+        _header_names(F.col("_header")).alias("_names"),
+        F.from_csv(F.col("value"), generic, opts).alias("_r"),
+    )
+    fields = F.array(*[F.col("_r").getField(f"c{i}") for i in range(width)])
+    return parsed.select(
+        *extra,
+        "line_no",
+        *[F.get(fields, F.array_position("_names", n).cast("int") - 1).alias(n) for n in names],
+    )
