@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 from crosscheck.functions.compare import Comparison, ComparisonError, disagreement
 from crosscheck.operators.reconcile import (
     DISCREPANT,
+    MATCHED,
     MISSING_LEFT,
     MISSING_RIGHT,
     Reconciliation,
+    detect_hot_keys,
     label_sides,
     reconcile,
-    detect_hot_keys,
     resolve_checks,
     unmatched,
 )
@@ -203,6 +204,27 @@ def reconcile_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reconcile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation counts per month: of the statement date, or the posting date for ledger-only rows.
+
+    One join and one grouped pass over its rows; months are few, so partial
+    aggregation leaves a handful of rows per task to shuffle.
+    """
+    rec = classified(spark, folder)
+    month = F.date_format(F.coalesce(F.col("bank_transaction_date"), F.col("gl_posting_date")), "yyyy-MM")
+    status = F.col("status")
+    return (
+        rec.classified.select(month.alias("month"), "status")
+        .groupBy("month")
+        .agg(
+            F.count_if(status.isin(MATCHED, DISCREPANT)).cast("long").alias("matched_records"),
+            F.count_if(status == MISSING_LEFT).cast("long").alias("missing_in_source1"),
+            F.count_if(status == MISSING_RIGHT).cast("long").alias("missing_in_source2"),
+            F.count_if(status == DISCREPANT).cast("long").alias("discrepancies"),
+        )
+    )
+
+
 SKEW_REPORT_SIZE = 100
 
 
@@ -567,8 +589,18 @@ FROM p WHERE joined_pairs > 0
 ORDER BY joined_pairs DESC, left_rows DESC, reference_number LIMIT 100
 """
 
+BY_MONTH_SQL = _SIDES_SQL + """
+SELECT strftime(coalesce(transaction_date, posting_date), '%Y-%m') AS month,
+       count(*) FILTER (WHERE _lp AND _rp)::BIGINT AS matched_records,
+       count(*) FILTER (WHERE _lp IS NULL)::BIGINT AS missing_in_source1,
+       count(*) FILTER (WHERE _rp IS NULL)::BIGINT AS missing_in_source2,
+       count(*) FILTER (WHERE _lp AND _rp AND (f1 OR f2 OR f3 OR f4))::BIGINT AS discrepancies
+FROM j GROUP BY 1
+"""
+
 # Query name: (job, reference SQL).
 REFERENCE_SQL = {
+    "reconcile_by_month": (reconcile_by_month, BY_MONTH_SQL),
     "reconcile_skew_report": (reconcile_skew_report, SKEW_REPORT_SQL),
     "export_reconciliation_by_status": (export_reconciliation_by_status, CLASSIFIED_SQL),
     "export_reconciliation": (export_reconciliation_json, CLASSIFIED_SQL),
