@@ -20,8 +20,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crosscheck.sources.tables import MONEY
+from crosscheck.sources.tables import BANK_STATEMENT, MONEY
 
 STATEMENT_FIELDS = [
     "transaction_id",
@@ -34,6 +35,11 @@ STATEMENT_FIELDS = [
     "channel",
     "currency",
 ]
+# Accepted rows: where they came from, then the statement fields with their types.
+ACCEPTED = T.StructType(
+    [T.StructField("upload_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
+    + [BANK_STATEMENT[f] for f in STATEMENT_FIELDS]
+)
 DATE_FIELDS = ("transaction_date",)
 MONEY_FIELDS = ("amount", "balance")
 

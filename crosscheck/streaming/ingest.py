@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosscheck.sources import uploads as raw
 from crosscheck.sources.tables import UPLOAD_LINES
-from crosscheck.streaming.common import read_stream, write_batch
+from crosscheck.streaming.common import read_batches, read_stream, write_batch
 
 
 def start_ingest(lines: DataFrame, out_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -40,4 +40,5 @@ def ingest_folder(spark: SparkSession, folder: str, out_folder: str, max_files_p
     lines = read_stream(spark, folder, "upload_lines", UPLOAD_LINES, max_files_per_trigger)
     query = start_ingest(lines, out_folder, os.path.join(out_folder, "_checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(out_folder, "accepted")).select("upload_id", "line_no", *raw.STATEMENT_FIELDS)
+    accepted = read_batches(spark, os.path.join(out_folder, "accepted"), raw.ACCEPTED)
+    return accepted.select(*raw.ACCEPTED.fieldNames())

@@ -74,9 +74,19 @@ def start_validation(stream: DataFrame, rules: Sequence[Rule], out_folder: str,
     return queries, errors
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has written to ``path`` yet."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def current_results(spark: SparkSession, rules: Sequence[Rule], out_folder: str, errors: dict[int, str], dataset: str) -> DataFrame:
     """Rule results over everything the queries have processed so far."""
-    totals = spark.read.parquet(os.path.join(out_folder, "totals")).collect()
+    totals_path = os.path.join(out_folder, "totals")
+    totals = spark.read.parquet(totals_path).collect() if _exists(spark, totals_path) else []
     total_row = totals[0].asDict() if totals else {"_total": 0}
     total = int(total_row.get("_total") or 0)
     distinct = {

@@ -84,3 +84,15 @@ def test_ingest_stream_resumes(spark, sf001):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert UPLOAD_LINES.fieldNames() == ["upload_id", "line_no", "line"]
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    left = read_stream(spark, landing, "bank_statement", BANK_STATEMENT)
+    right = net_amount(read_stream(spark, landing, "ledger_entries", LEDGER_ENTRIES))
+    (summary,) = reconcile_streams(spark, left, right, ["reference_number"], SPECS, os.path.join(work, "rec")).collect()
+    assert summary["total_records_source1"] == 0 and summary["match_rate"] == 0.0
+    rules = validate_stream(spark, left, [], os.path.join(work, "val"), "bank_statement")
+    assert rules.count() == 0
