@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from crosscheck.plans import audit, delivery, derivation, ingestion, profiling, reconciliation
+from crosscheck.plans import audit, consistency, delivery, derivation, ingestion, profiling, reconciliation
 
 from .oracle import assert_same, duck
 
-MODULES = (reconciliation, derivation, audit, profiling, ingestion, delivery)
+MODULES = (reconciliation, derivation, audit, profiling, ingestion, delivery, consistency)
 CASES = sorted((name, case) for m in MODULES for name, case in getattr(m, "REFERENCE_SQL", {}).items())
 
 
