@@ -92,3 +92,16 @@ def test_end_to_end_matches_summary(spark, folder):
         scores["bank_statement"]["rules_passed"],
         scores["bank_statement"]["rules_failed"],
     )
+
+
+def test_streams_end_with_the_batch_results(spark, folder):
+    from crosscheck.plans import ingestion, streams
+
+    assert streams.stream_reconcile_statement(spark, folder).collect() == reconciliation.reconcile_summary(spark, folder).collect()
+    cols = ["rule_id", "violations", "passed", "error", "total_rows"]
+    got = sorted(map(tuple, streams.stream_validate_statement(spark, folder).select(cols).collect()), key=str)
+    want = sorted(map(tuple, validation.validate_suite(spark, folder).select(cols).collect()), key=str)
+    assert got == want
+    ingested = streams.stream_ingest_uploads(spark, folder)
+    batch = ingestion.ingest_statement_uploads(spark, folder)
+    assert ingested.exceptAll(batch).count() == 0 and batch.exceptAll(ingested).count() == 0
