@@ -239,13 +239,15 @@ def violating_rows(
 
     row_rules = [r for r in ok if r.rule_type != "unique"]
     if row_rules:
-        names = [
-            F.when(r.violation(df), F.lit(i)) for i, r in enumerate(row_rules)
+        broken = [F.when(r.violation(df), F.lit(i)) for i, r in enumerate(row_rules)]
+        values = [
+            (F.col(quote_identifier(r.column)) if r.column else F.lit(None)).cast("string").alias(f"_v{i}")
+            for i, r in enumerate(row_rules)
         ]
         exploded = df.select(
             *[F.col(quote_identifier(c)) for c in keep],
-            *[F.col(quote_identifier(r.column)).cast("string").alias(f"_v{i}") if r.column else F.lit(None).cast("string").alias(f"_v{i}") for i, r in enumerate(row_rules)],
-            F.explode(F.filter(F.array(*names), lambda x: x.isNotNull())).alias("_rule"),
+            *values,
+            F.explode(F.filter(F.array(*broken), lambda x: x.isNotNull())).alias("_rule"),
         )
         value = F.lit(None).cast("string")
         for i in range(len(row_rules)):
@@ -264,6 +266,7 @@ def violating_rows(
                 T.StructField("rule_name", T.StringType()),
                 T.StructField("row_rank", T.IntegerType()),
                 T.StructField("row_id", T.StringType()),
+                *[T.StructField(c, df.schema[c].dataType) for c in extra if c != row_id],
                 T.StructField("value", T.StringType()),
             ]
         )

@@ -107,3 +107,12 @@ def test_violating_rows_against_brute_force(spark, folder):
             if len(want) < 1000:
                 # Rows tied on every order column are interchangeable, so other columns may differ.
                 assert Counter((r["row_id"], r["value"]) for r in mine) == Counter((w[0], w[2]) for w in want), rule.rule_name
+
+
+def test_no_usable_rules_gives_an_empty_list(spark):
+    from crosscheck.functions.rules import Rule
+    from crosscheck.operators.validate import violating_rows
+
+    df = spark.createDataFrame([("a", "r1")], "id string, reference_number string")
+    out = violating_rows(df, [Rule("regex", "id")], ["id"], "id")
+    assert out.columns == ["rule_name", "row_rank", "row_id", "reference_number", "value"] and out.count() == 0
