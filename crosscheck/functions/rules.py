@@ -68,10 +68,10 @@ class Rule:
 
     @property
     def rule_name(self) -> str:
-        """The given name, else ``{type}_{column}``."""
+        """The given name, else ``{type}_{column}`` (just the type for a table-wide rule)."""
         if self.name is not None:
             return self.name
-        return f"{self.rule_type}_{self.column}"
+        return "_".join(str(part) for part in (self.rule_type, self.column) if part is not None)
 
     @property
     def resolved_condition(self) -> str | None:
