@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosscheck.operators import lineage
 from crosscheck.operators.derive import net_amount
-from crosscheck.plans.common import LEDGER, STATEMENT, ledger, statement, suite_specs
+from crosscheck.plans.common import DEFAULT_SUITE, LEDGER, STATEMENT, ledger, statement
 from crosscheck.plans.reconciliation import statement_to_ledger
 from crosscheck.plans.validation import dataset_scores, rule_results
 from crosscheck.sources.sinks import export
@@ -119,7 +119,7 @@ def lineage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     log = lineage.AuditLog(spark, audit_path(spark))
     sources = _source_events(log, spark, folder)
     transform_id, _ = _net_amount_step(log, spark, folder, sources[LEDGER][0])
-    rec = statement_to_ledger(spark, folder, suite_specs(spark, folder))
+    rec = statement_to_ledger(spark, folder, suite=DEFAULT_SUITE)
     _, ev = log.reconciliation([sources[STATEMENT][0], transform_id], rec.summary())
     log.flush()
     return ev.select(

@@ -29,6 +29,7 @@ from crosscheck.operators.topk import top_k, top_k_per_group
 from crosscheck.plans.common import (
     KEY,
     LEFT_PREFIX,
+    DEFAULT_SUITE,
     RIGHT_PREFIX,
     comparison_suites,
     ledger,
@@ -38,7 +39,7 @@ from crosscheck.plans.common import (
 )
 from crosscheck.sources.files import load
 from crosscheck.sources.sinks import export
-from crosscheck.workspace import job_path
+from crosscheck.workspace import in_parallel, job_path
 
 MATCH_THRESHOLD = 0.90
 # Rows of one key that one join task should not have to hold; such keys are split.
@@ -48,15 +49,23 @@ PAIR_COLUMNS = ["reference_number", "bank_transaction_id", "gl_gl_transaction_id
 
 
 def statement_to_ledger(
-    spark: SparkSession, folder: str, specs: list[str] | None = None, hot_key_rows: int = HOT_KEY_ROWS
+    spark: SparkSession, folder: str, specs: list[str] | None = None, hot_key_rows: int = HOT_KEY_ROWS, suite: str | None = None
 ) -> Reconciliation:
     """Reconcile the statement against the ledger with net amounts.
 
     Keys with at least ``hot_key_rows`` rows on a side are split over buckets,
-    so no single join task holds them whole.
+    so no single join task holds them whole. ``suite`` names a comparison
+    suite to read instead of passing ``specs``; reading it and counting keys
+    run as concurrent jobs.
     """
     left, right = statement(spark, folder), ledger_with_net(spark, folder)
-    split_left, split_right = detect_hot_keys(left, right, KEY, hot_key_rows)
+    tasks = [lambda: detect_hot_keys(left, right, KEY, hot_key_rows)]
+    if suite is not None:
+        tasks.append(lambda: suite_specs(spark, folder, suite))
+    results = in_parallel(tasks)
+    split_left, split_right = results[0]
+    if suite is not None:
+        specs = results[1]
     return reconcile(
         left, right, [KEY], specs or [], LEFT_PREFIX, RIGHT_PREFIX, hot_keys=split_left, hot_right_keys=split_right
     )
@@ -64,7 +73,7 @@ def statement_to_ledger(
 
 def classified(spark: SparkSession, folder: str) -> Reconciliation:
     """The reconciliation with the default comparison suite."""
-    return statement_to_ledger(spark, folder, suite_specs(spark, folder))
+    return statement_to_ledger(spark, folder, suite=DEFAULT_SUITE)
 
 
 def label_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +150,7 @@ def reconcile_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     total = statement(spark, folder).count()
-    rec = statement_to_ledger(spark, folder, suite_specs(spark, folder), hot_key_rows=max(2, total // (4 * partitions)))
+    rec = statement_to_ledger(spark, folder, hot_key_rows=max(2, total // (4 * partitions)), suite=DEFAULT_SUITE)
     return rec.summary()
 
 
