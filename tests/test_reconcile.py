@@ -173,3 +173,17 @@ def test_detected_hot_keys_keep_the_counts(spark, data_root):
     assert sorted(map(tuple, plain.classified.select(cols).collect()), key=str) == sorted(
         map(tuple, salted.classified.select(cols).collect()), key=str
     )
+
+
+def test_bucket_counts_follow_key_sizes(spark):
+    from crosscheck.operators.reconcile import detect_hot_keys
+
+    # Made-up keys: "big" has 9 left rows, "mid" 4 right rows, "x" one row on each side.
+    left = spark.createDataFrame([("big", float(i)) for i in range(9)] + [("x", 1.0), ("mid", 2.0)], "k string, a double")
+    right = spark.createDataFrame([("big", 1.0), ("x", 1.0)] + [("mid", 2.0)] * 4, "k string, a double")
+    split_left, split_right = detect_hot_keys(left, right, "k", 3)
+    assert split_left == {"big": 3} and split_right == {"mid": 2}
+    plain = reconcile(left, right, ["k"], ["a"])
+    salted = reconcile(left, right, ["k"], ["a"], hot_keys=split_left, hot_right_keys=split_right)
+    assert plain.summary().collect() == salted.summary().collect()
+    assert salted.matched.count() == 9 + 1 + 4
