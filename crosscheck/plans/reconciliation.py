@@ -195,20 +195,25 @@ def reconcile_common_columns(spark: SparkSession, folder: str) -> DataFrame:
     return rec.summary()
 
 
+def key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per non-NULL key on each side, from one shuffle after map-side partial sums."""
+    sides = (
+        statement(spark, folder)
+        .where(F.col(KEY).isNotNull())
+        .select(KEY, F.lit(1).alias("l"), F.lit(0).alias("r"))
+        .unionByName(ledger(spark, folder).where(F.col(KEY).isNotNull()).select(KEY, F.lit(0).alias("l"), F.lit(1).alias("r")))
+    )
+    return sides.groupBy(KEY).agg(F.sum("l").cast("long").alias("left_rows"), F.sum("r").cast("long").alias("right_rows"))
+
+
 def reconcile_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Keys repeated on either side and the pairs each will produce.
 
-    Each side is reduced to one count per key before the join (map-side
-    partial aggregation), so hot keys cost one row each.
+    Both sides are counted per key in one aggregate (partial sums before the
+    shuffle), so hot keys cost one row per task.
     """
-    left = statement(spark, folder).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("left_rows"))
-    right = ledger(spark, folder).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("right_rows"))
-    both = left.join(right, KEY, "full_outer").select(
-        KEY,
-        F.coalesce("left_rows", F.lit(0)).cast("long").alias("left_rows"),
-        F.coalesce("right_rows", F.lit(0)).cast("long").alias("right_rows"),
-    )
-    return both.where((F.col("left_rows") > 1) | (F.col("right_rows") > 1)).withColumn(
+    counts = key_counts(spark, folder)
+    return counts.where((F.col("left_rows") > 1) | (F.col("right_rows") > 1)).withColumn(
         "joined_pairs", F.col("left_rows") * F.col("right_rows")
     )
 
@@ -243,15 +248,7 @@ def reconcile_skew_report(spark: SparkSession, folder: str, top: int = SKEW_REPO
     Rows per key on each side come from key-only partial counts; pairs are
     their product. Used to choose keys to split before a large reconciliation.
     """
-    per_key = (
-        statement(spark, folder)
-        .where(F.col(KEY).isNotNull())
-        .select(KEY, F.lit(1).alias("l"), F.lit(0).alias("r"))
-        .unionByName(ledger(spark, folder).where(F.col(KEY).isNotNull()).select(KEY, F.lit(0).alias("l"), F.lit(1).alias("r")))
-        .groupBy(KEY)
-        .agg(F.sum("l").cast("long").alias("left_rows"), F.sum("r").cast("long").alias("right_rows"))
-        .withColumn("joined_pairs", F.col("left_rows") * F.col("right_rows"))
-    )
+    per_key = key_counts(spark, folder).withColumn("joined_pairs", F.col("left_rows") * F.col("right_rows"))
     total = per_key.agg(F.sum("joined_pairs")).scalar()
     order = [F.col("joined_pairs").desc(), F.col("left_rows").desc(), F.col(KEY)]
     ranked = top_k(per_key.where(F.col("joined_pairs") > 0), order, top)
