@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +38,17 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "crosscheck", *parts)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame once to a new folder below the shared one and read it back.
+
+    Later steps then reuse the written rows instead of recomputing them, also
+    after an executor is lost.
+    """
+    path = job_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def in_parallel(tasks):
     """Run independent Spark jobs from threads and return their results in order.
 
