@@ -36,23 +36,34 @@ HEURISTICS = (
     ("lone_marks", 0.02, 0.1),  # share of words without any letter or digit
 )
 DECORATED = re.compile(r"\w[^\w\s]{2,}|\w[^\w\s'’-]\w")
-SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "Aa" if m[0][0].isupper() else "a"), (re.compile(r"\d+"), "0"))
+LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
+#: Where a word's code keeps the hash of its shape.
+SHAPE = np.uint64(0xFFFFFFFC)
 
 
-def shape(word: str) -> str:
-    """A word with runs of letters and digits replaced by their kind, marks kept."""
-    for pattern, kind in SHAPES:
-        word = pattern.sub(kind, word)
-    return word[:8]
+def case(letters: str) -> str:
+    return "a" if not letters[0].isupper() else "A" if len(letters) > 1 and letters.isupper() else "Aa"
 
 
-def marked(word: str) -> int:
-    """Hash of a word whose two lowest bits say that it is decorated, or has no letter or digit."""
-    return word_hash(word) & ~3 | bool(DECORATED.search(word)) | 2 * (not any(map(str.isalnum, word)))
+def code(word: str) -> int:
+    """A hash of the word above one of its shape and two flags.
+
+    The shape has each run of letters or digits replaced by its kind and keeps
+    all marks. The lowest bit says that the word is decorated, the next that it
+    has no letter or digit.
+    """
+    if word.isalpha():
+        shape, flags = case(word), 0
+    elif word[:-1].isalpha() and word[-1] in ".,":
+        shape, flags = case(word[:-1]) + word[-1], 0
+    else:
+        shape = DIGITS.sub("0", LETTERS.sub(lambda m: case(m[0]), word))[:8]
+        flags = bool(DECORATED.search(word)) | 2 * (not any(map(str.isalnum, word)))
+    return word_hash(word) & ~0xFFFFFFFF | word_hash(shape) & int(SHAPE) | flags
 
 
 def measures(text: str, words: WordCodes) -> list[float]:
-    """The heuristics' measures; a text without words is bad by all of them. ``words`` remembers ``marked``."""
+    """The heuristics' measures; a text without words is bad by all of them. ``words`` remembers ``code``."""
     split = text.split()
     if not split:
         return [1.0] * len(HEURISTICS)
@@ -97,17 +108,13 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, flo
     return dict(zip(patterns, good.tolist())), rates
 
 
-def features(text: str, shapes: WordCodes, words: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of word shapes and pairs of neighbouring shapes, weighted by their share of the text."""
-    split = text.split()
-    s, w = shapes.of(split), words.of(split)
-    again = np.full(int((w[1:] == w[:-1]).sum()), 7, np.uint64)
+def features(text: str, words: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of word shapes, pairs of neighbouring shapes and repeated words, each with its share of the text."""
+    codes = words.of(text.split())
+    s = codes & SHAPE
+    again = np.full(int((codes[1:] == codes[:-1]).sum()), 7, np.uint64)
     at, n = np.unique(buckets(np.concatenate([s, s[:-1] * PAIR + s[1:], again]), BITS), return_counts=True)
-    return at, n / max(1, len(split))
-
-
-def codes() -> tuple[WordCodes, WordCodes]:
-    return WordCodes(lambda w: word_hash(shape(w))), WordCodes(word_hash)
+    return at, n / max(1, len(codes))
 
 
 def train(docs: DataFrame, max_rows: int = 12_000, epochs: int = 5) -> LinearModel:
@@ -119,7 +126,7 @@ def train(docs: DataFrame, max_rows: int = 12_000, epochs: int = 5) -> LinearMod
 
     @F.pandas_udf("string")
     def votes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordCodes(marked)
+        words = WordCodes(code)
         for texts in batches:
             yield pd.Series([vote(t or "", words) for t in texts], dtype=object)
 
@@ -133,11 +140,11 @@ def train(docs: DataFrame, max_rows: int = 12_000, epochs: int = 5) -> LinearMod
     sample = docs.select(F.xxhash64("doc_id", "text").alias("rank"), "text").join(F.broadcast(chosen), "rank")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (shapes, words), flags = codes(), WordCodes(marked)
+        words = WordCodes(code)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [features(t, shapes, words) for t in texts]
-            target = pa.array([good[vote(t, flags)] for t in texts], pa.float64())
+            found = [features(t, words) for t in texts]
+            target = pa.array([good[vote(t, words)] for t in texts], pa.float64())
             at, x = (pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64())))
             yield pa.RecordBatch.from_arrays([batch.column("rank"), target, at, x], ["rank", "y", "at", "x"])
 
@@ -164,11 +171,11 @@ def score(text: Column, model: LinearModel) -> Column:
 
     @F.pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weight, (shapes, words) = model.dense(), codes()
+        weight, words = model.dense(), WordCodes(code)
         for texts in batches:
             out = np.empty(len(texts))
             for i, t in enumerate(texts):
-                at, x = features(t or "", shapes, words)
+                at, x = features(t or "", words)
                 out[i] = sigmoid(float(weight[at] @ x) + model.bias)
             yield pd.Series(out)
 
