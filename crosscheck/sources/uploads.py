@@ -44,9 +44,10 @@ DATE_FIELDS = ("transaction_date",)
 MONEY_FIELDS = ("amount", "balance")
 
 # One CSV field: quoted (quotes doubled inside) or unquoted without commas or quotes at its start.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-_WELL_FORMED = r"\A" + _FIELD + "(?:," + _FIELD + r")*\z"
-_EXTRACT = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats never back-track, so fields and lines of any length need no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
+_WELL_FORMED = r"\A" + _FIELD + "(?:," + _FIELD + r")*+\z"
+_EXTRACT = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
