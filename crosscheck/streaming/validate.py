@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from crosscheck.functions.rules import Rule, quote_identifier
 from crosscheck.operators.validate import RESULT_SCHEMA, usable_rules
-from crosscheck.streaming.common import read_batches, write_batch
+from crosscheck.streaming.common import is_folder, read_batches, write_batch
 
 _NEW_VALUES = T.StructType([T.StructField("rule_index", T.IntegerType()), T.StructField("new_values", T.LongType())])
 
@@ -50,7 +50,7 @@ def start_validation(stream: DataFrame, rules: Sequence[Rule], out_folder: str,
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         # Complete mode: the batch holds the running totals over everything seen.
-        batch.write.mode("overwrite").parquet(totals_path)
+        write_batch(batch, totals_path, batch_id)
 
     w = totals.writeStream.outputMode("complete").foreachBatch(write_totals)
     w = w.option("checkpointLocation", os.path.join(out_folder, "_checkpoint_totals"))
@@ -74,19 +74,10 @@ def start_validation(stream: DataFrame, rules: Sequence[Rule], out_folder: str,
     return queries, errors
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether any batch has written to ``path`` yet."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def current_results(spark: SparkSession, rules: Sequence[Rule], out_folder: str, errors: dict[int, str], dataset: str) -> DataFrame:
     """Rule results over everything the queries have processed so far."""
     totals_path = os.path.join(out_folder, "totals")
-    totals = spark.read.parquet(totals_path).collect() if _exists(spark, totals_path) else []
+    totals = spark.read.parquet(totals_path).orderBy(F.desc("batch_id"), F.desc("attempt")).head(1) if is_folder(spark, totals_path) else []
     total_row = totals[0].asDict() if totals else {"_total": 0}
     total = int(total_row.get("_total") or 0)
     distinct = {
