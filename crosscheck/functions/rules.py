@@ -161,8 +161,7 @@ def _out_of_range(df: DataFrame, column: str, lo, hi) -> Column:
 
 
 def _first_line(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:300] if text else ""
+    return next(iter(str(exc).strip().splitlines()), "")
 
 
 def rules_from_rows(rows) -> list[Rule]:

@@ -13,6 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +46,21 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+#: What a rule can do wrong on data; anything else, like a lost executor, is no fault of a rule.
+DATA_ERRORS = (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
+
+
 def _error_text(exc: Exception) -> str:
-    lines = str(exc).strip().splitlines()
-    head = lines[0][:300] if lines else ""
-    return f"{type(exc).__name__}: {head}" if head else type(exc).__name__
+    text = str(exc).strip()
+    return f"{type(exc).__name__}: {text}" if text else type(exc).__name__
 
 
 def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str]:
@@ -72,7 +92,7 @@ def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, st
     for p in suspects:
         try:
             probe.select(F.col("s").rlike(p)).collect()
-        except Exception as exc:
+        except DATA_ERRORS as exc:
             bad[p] = f"invalid pattern: {_error_text(exc)}"
     return bad
 
@@ -105,20 +125,32 @@ def _counts(df: DataFrame, rules: Sequence[Rule], indices: Sequence[int]) -> tup
     try:
         total, counts = run(indices)
         return total, counts, {}
-    except Exception:  # some rule fails at run time; find which
+    except DATA_ERRORS:  # some rule fails at run time; find which
         pass
     total, counts, errors = None, {}, {}
     for i in indices:
         try:
             total, one = run([i])
             counts.update(one)
-        except Exception as exc:
+        except DATA_ERRORS as exc:
             errors[i] = f"condition failed: {_error_text(exc)}"
     if total is None:
         total = df.agg(F.count(F.lit(1))).collect()[0][0]
     return total, counts, errors
 
 
+def running_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that run on every row of ``df``.
+
+    Custom conditions and bounds or patterns on other types can pass analysis
+    and fail on a value, so these are tried in one scan of their columns.
+    """
+    ok, _ = usable_rules(df, rules)
+    risky = [i for i, r in enumerate(ok) if r.rule_type not in ("not_null", "unique")]
+    failing = _counts(df, ok, risky)[2] if risky else {}
+    return [r for i, r in enumerate(ok) if i not in failing]
+
+
 def validate(
     df: DataFrame,
     rules: Sequence[Rule | dict],
@@ -185,7 +217,7 @@ def validate_groups(df: DataFrame, rules: Sequence[Rule], group: str) -> DataFra
     One grouped aggregate computes every rule for every group; rules in error
     are left out. Rows: ``group, rule_id, rule_name, total_rows, violations, passed``.
     """
-    ok, _ = usable_rules(df, rules)
+    ok = running_rules(df, rules)
     if not ok:
         schema = T.StructType(
             [
@@ -232,7 +264,7 @@ def violating_rows(
     Per rule, ``row_number() <= cap`` lets Spark keep only ``cap`` rows per rule
     and map task before the shuffle.
     """
-    ok, _ = usable_rules(df, rules)
+    ok = running_rules(df, rules)
     order_cols = [F.col(quote_identifier(c)).asc_nulls_last() for c in order]
     keep = list(dict.fromkeys([*order, row_id, *extra]))
     parts = []
