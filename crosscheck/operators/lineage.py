@@ -255,7 +255,10 @@ def event_log(events: DataFrame) -> DataFrame:
 
 def summary(events: DataFrame) -> DataFrame:
     """Count per event type and a total row with ``event_type`` NULL."""
-    return distinct_events(events).rollup("event_type").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
+    counts = distinct_events(events).groupBy("event_type").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
+    # A rollup would have no total row for an empty log.
+    total = counts.agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("event_count"))
+    return counts.unionByName(total.withColumn("event_type", F.lit(None).cast("string")))
 
 
 def latest(events: DataFrame) -> DataFrame:
@@ -296,51 +299,29 @@ def run_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(events: DataFrame, max_depth: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+def ancestors(events: DataFrame) -> DataFrame:
     """Every (event, ancestor) pair with the fewest links between them.
 
-    Breadth-first: each round joins the newest pairs with the parent edges and
-    keeps pairs not seen before, until a round finds none. Rounds run as Spark
-    joins; the driver only checks whether a round found anything. Lineage is
-    cut with a reliable ``checkpoint`` every few rounds.
+    Each round joins the pairs that are exactly as far apart as the last round
+    reached with all pairs known, which doubles the reach; chains of thousands
+    of events take a dozen rounds. It ends when no pair is that far apart,
+    cycles included. Rounds are cut with reliable checkpoints.
     """
     ev = distinct_events(events)
     known = ev.select(F.col("event_id").alias("ancestor_event_id")).withColumn("ancestor_in_log", F.lit(True))
-    # Every round joins with the edges, so they are computed once.
-    edges = ev.select(F.col("event_id").alias("child"), F.explode("parent_event_ids").alias("parent")).distinct().checkpoint()
-    frontier = edges.select(F.col("child").alias("event_id"), F.col("parent").alias("ancestor_event_id"), F.lit(1).alias("depth"))
-    found = frontier
-    held = []
-    depth = 1
-    while depth < max_depth:
-        nxt = (
-            frontier.alias("f")
-            .join(edges.alias("e"), F.col("f.ancestor_event_id") == F.col("e.child"))
-            .select(F.col("f.event_id"), F.col("e.parent").alias("ancestor_event_id"))
-            .distinct()
-            .join(found.select("event_id", "ancestor_event_id"), ["event_id", "ancestor_event_id"], "left_anti")
-            .withColumn("depth", F.lit(depth + 1))
+    found = ev.select("event_id", F.explode("parent_event_ids").alias("ancestor_event_id")).distinct()
+    found, reach = found.withColumn("depth", F.lit(1)).checkpoint(), 1
+    while not (farthest := found.where(F.col("depth") == reach)).isEmpty():
+        further = (
+            farthest.alias("f")
+            .join(found.alias("g"), F.col("f.ancestor_event_id") == F.col("g.event_id"))
+            .select("f.event_id", "g.ancestor_event_id", (F.col("g.depth") + reach).alias("depth"))
         )
-        if depth % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-            held.append(nxt)
-        if nxt.isEmpty():
-            break
-        found = found.unionByName(nxt)
-        if depth % checkpoint_every == 0:
-            found = found.checkpoint()
-        frontier = nxt
-        depth += 1
-    out = found.join(known, "ancestor_event_id", "left").select(
+        found = found.unionByName(further).groupBy("event_id", "ancestor_event_id").agg(F.min("depth").alias("depth")).checkpoint()
+        reach *= 2
+    return found.join(known, "ancestor_event_id", "left").select(
         "event_id",
         "ancestor_event_id",
         F.col("depth").cast("int"),
         F.coalesce(F.col("ancestor_in_log"), F.lit(False)).alias("ancestor_in_log"),
     )
-    # The result is written once; the rounds held in memory can then go.
-    out = out.checkpoint()
-    for frame in held:
-        frame.unpersist()
-    return out

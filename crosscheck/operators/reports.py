@@ -70,11 +70,14 @@ def band(score_col: str = "validation_score"):
 
 def totals(results: DataFrame) -> DataFrame:
     """Rules passed, failed and violations per dataset, plus a grand-total row (dataset NULL)."""
-    return results.rollup("dataset").agg(
+    sums = (
         F.count_if(F.col("passed")).cast("long").alias("rules_passed"),
         F.count_if(~F.col("passed")).cast("long").alias("rules_failed"),
         F.coalesce(F.sum("violations"), F.lit(0)).cast("long").alias("total_violations"),
     )
+    # A rollup would have no total row without results.
+    total = results.agg(*sums).select(F.lit(None).cast("string").alias("dataset"), "*")
+    return results.groupBy("dataset").agg(*sums).unionByName(total)
 
 
 def failed_rules(results: DataFrame) -> DataFrame:
