@@ -10,7 +10,7 @@ derives everything from it:
 * ``matched``, ``missing_left``, ``missing_right``, ``discrepancies``: filters of
   ``rows``. Filtering on the side markers lets Catalyst turn the full outer join
   into an inner, right outer or left outer join.
-* ``summary()``: the one-row metrics, counted in one pass over the join.
+* ``summary()``: the one-row metrics, counted over a join of grouped rows.
 
 Keys use plain equality: NULL keys never match, and repeated keys multiply.
 NULL-key rows are spread over the join's partitions by a salt that takes part in
@@ -25,13 +25,14 @@ side, so those rows are matched elsewhere).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosscheck.functions.compare import Comparison, ComparisonError, disagreement, resolve_name
+from crosscheck.workspace import materialize
 
 MATCHED = "matched"
 DISCREPANT = "discrepant"
@@ -41,6 +42,9 @@ MISSING_RIGHT = "missing_right"
 _LEFT_MARK = "_left_present"
 _RIGHT_MARK = "_right_present"
 _SALT = "_join_salt"
+_COUNT = "_equal_rows"
+# Joined pairs that weigh as much in a task as one row held for the join.
+PAIRS_PER_ROW = 100
 
 
 def quoted(name: str) -> Column:
@@ -112,6 +116,7 @@ class Reconciliation:
     right_prefix: str
     left_columns: list[str] = field(default_factory=list)
     right_columns: list[str] = field(default_factory=list)
+    null_is_mismatch: bool = False
 
     @property
     def matched(self) -> DataFrame:
@@ -131,7 +136,12 @@ class Reconciliation:
     @property
     def discrepancies(self) -> DataFrame:
         """Matched pairs failing at least one comparison, each listed once."""
-        return self.rows.where(F.col("status") == DISCREPANT).drop(_LEFT_MARK, _RIGHT_MARK)
+        return self.discrepancies_with_sides.drop(_LEFT_MARK, _RIGHT_MARK)
+
+    @property
+    def discrepancies_with_sides(self) -> DataFrame:
+        # Naming both sides lets Spark join inner, which also lets it split skewed keys.
+        return self.rows.where(F.col(_LEFT_MARK) & F.col(_RIGHT_MARK) & (F.col("status") == DISCREPANT))
 
     @property
     def classified(self) -> DataFrame:
@@ -159,13 +169,33 @@ class Reconciliation:
         return quoted(prefix + column)
 
     def counts(self) -> DataFrame:
-        """Counts over the joined rows, one pass: matched, missing, discrepant."""
-        r = self.rows
-        return r.agg(
-            F.count_if(F.col(_LEFT_MARK) & F.col(_RIGHT_MARK)).cast("long").alias("matched_records"),
-            F.count_if(F.col(_LEFT_MARK).isNull()).cast("long").alias("missing_in_source1"),
-            F.count_if(F.col(_RIGHT_MARK).isNull()).cast("long").alias("missing_in_source2"),
-            F.count_if(F.col("status") == DISCREPANT).cast("long").alias("discrepancies"),
+        """Counts of the joined rows: matched, missing, discrepant.
+
+        Rows with equal keys and compared values are grouped on each side
+        before the join and their numbers multiplied after it, so repeated
+        rows are never paired one by one.
+        """
+        lcols = dict.fromkeys([*self.keys, *(c.left_column for c in self.checks)])
+        rcols = dict.fromkeys([*self.keys, *(c.right_column for c in self.checks)])
+        grouped = [
+            side.groupBy(*map(quoted, cols)).agg(F.count(F.lit(1)).cast("long").alias(_COUNT))
+            for side, cols in ((self.left, lcols), (self.right, rcols))
+        ]
+        comparisons = [replace(c.comparison, left=c.left_column, right=c.right_column) for c in self.checks]
+        rec = reconcile(
+            *grouped, self.keys, comparisons, self.left_prefix, self.right_prefix, null_is_mismatch=self.null_is_mismatch
+        )
+        l, r = quoted(rec.left_column(_COUNT)), quoted(rec.right_column(_COUNT))
+        both = F.col(_LEFT_MARK) & F.col(_RIGHT_MARK)
+
+        def total(condition: Column, rows: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).cast("long")
+
+        return rec.rows.agg(
+            total(both, l * r).alias("matched_records"),
+            total(F.col(_LEFT_MARK).isNull(), r).alias("missing_in_source1"),
+            total(F.col(_RIGHT_MARK).isNull(), l).alias("missing_in_source2"),
+            total(both & (F.col("status") == DISCREPANT), l * r).alias("discrepancies"),
         )
 
     def summary(self) -> DataFrame:
@@ -319,6 +349,7 @@ def reconcile(
         right_prefix=right_prefix,
         left_columns=list(left.columns),
         right_columns=list(right.columns),
+        null_is_mismatch=null_is_mismatch,
     )
     ltypes = {f.name: f.dataType for f in left.schema.fields}
     rtypes = {f.name: f.dataType for f in right.schema.fields}
@@ -373,6 +404,8 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
         present = present.where(quoted(k).isNotNull())
     key_struct = F.struct(F.lit(False).alias("n"), *[quoted(k).alias(f"k{i}") for i, k in enumerate(keys)], F.lit(0).cast("long").alias("s"))
     present = present.select(key_struct.cast(salted.schema[_SALT].dataType).alias(_SALT)).distinct()
+    # Read back as a table, the keys leave adaptive execution free to split hot keys of ``df``.
+    present = materialize(present, "keys")
     return salted.join(present, salted[_SALT] == present[_SALT], "left_anti").drop(_SALT)
 
 
@@ -381,18 +414,16 @@ def detect_hot_keys(
     right: DataFrame | None,
     key: str,
     min_rows: int,
-    max_keys: int = 1000,
     max_buckets: int = 4096,
 ) -> tuple[dict, dict]:
-    """Keys holding at least ``min_rows`` rows on a side, with how many buckets to split them into.
+    """Keys with ``min_rows`` rows on a side or 100 times as many pairs, with how many buckets to split them into.
 
     Returns ``({key: buckets} to split on the left, {key: buckets} to split on
     the right)``: a key is split on the side where it has more rows, into about
-    one bucket per ``min_rows`` rows (at most ``max_buckets``). Per-key counts
-    come from key-only scans with partial aggregation; at most ``max_keys``
-    keys (most rows first) are returned so the maps stay small enough to ship
-    in the plan, and keys beyond them still reconcile exactly through the
-    plain join.
+    one bucket per ``min_rows`` rows or 100 times as many pairs (at most
+    ``max_buckets``). Per-key counts come from key-only scans with partial
+    aggregation. No more keys can qualify than ``min_rows`` (or ten times the
+    square root of it) fits into the tables' rows, which bounds the maps.
     """
     k = quoted(key)
     sides = left.where(k.isNotNull()).select(k.alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
@@ -403,11 +434,13 @@ def detect_hot_keys(
     # One shuffle by key for both sides, after map-side partial sums.
     both = sides.groupBy("_k").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     big = F.greatest("_l", "_r")
-    rows = both.where(big >= min_rows).orderBy(big.desc(), F.col("_k")).limit(max_keys).collect()
+    pairs = F.col("_l").cast("double") * F.col("_r")
+    rows = both.where((big >= min_rows) | (pairs >= PAIRS_PER_ROW * min_rows)).collect()
 
-    def buckets(n: int) -> int:
-        return max(2, min(max_buckets, -(-n // max(1, min_rows))))
+    def buckets(n: int, pairs: int) -> int:
+        wanted = max(-(-n // max(1, min_rows)), -(-pairs // (PAIRS_PER_ROW * max(1, min_rows))))
+        return max(2, min(max_buckets, n, wanted))
 
-    split_left = {r["_k"]: buckets(r["_l"]) for r in rows if r["_l"] >= r["_r"]}
-    split_right = {r["_k"]: buckets(r["_r"]) for r in rows if r["_l"] < r["_r"]}
+    split_left = {r["_k"]: buckets(r["_l"], r["_l"] * r["_r"]) for r in rows if r["_l"] >= r["_r"]}
+    split_right = {r["_k"]: buckets(r["_r"], r["_l"] * r["_r"]) for r in rows if r["_l"] < r["_r"]}
     return split_left, split_right

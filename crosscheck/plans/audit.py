@@ -13,7 +13,7 @@ from crosscheck.plans.validation import dataset_scores, rule_results
 from crosscheck.sources.sinks import export
 from crosscheck.sources.files import load
 from crosscheck.sources.tables import AUDIT_EVENTS, read_table, table_path
-from crosscheck.workspace import job_path
+from crosscheck.workspace import job_path, run_path
 
 
 def audit_path(spark: SparkSession) -> str:
@@ -191,7 +191,7 @@ def rebuild_audit_table(log: DataFrame, path: str) -> None:
 
 def audit_log_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The audit table rebuilt from the appended log, each event once."""
-    path = job_path(spark, "audit_rebuilt")
+    path = run_path(spark, "audit_rebuilt")
     rebuild_audit_table(events(spark, folder), path)
     back = spark.read.parquet(path)
     return back.select(*lineage.EVENT_COLUMNS, "event_date")
@@ -208,7 +208,7 @@ def export_lineage(log: DataFrame, path: str) -> bool:
 
 def lineage_export(spark: SparkSession, folder: str) -> DataFrame:
     """The log exported as JSON Lines and read back with the audit schema."""
-    path = job_path(spark, "lineage_export")
+    path = run_path(spark, "lineage_export")
     if not export_lineage(events(spark, folder), path):
         return spark.createDataFrame([], AUDIT_EVENTS).select(*lineage.EVENT_COLUMNS)
     return load(spark, path, "json", schema=AUDIT_EVENTS).select(*lineage.EVENT_COLUMNS)

@@ -15,8 +15,6 @@ LEFT_PREFIX = "bank_"
 RIGHT_PREFIX = "gl_"
 # The comparison suite the end-to-end job runs.
 DEFAULT_SUITE = "cli"
-# Largest comparison or rule table a job will read into its plan.
-MAX_DEFINITIONS = 10_000
 
 
 def statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +35,7 @@ def comparison_suites(spark: SparkSession, folder: str) -> dict[str, list[tuple[
     The spec table is configuration: a few rows, read once into the plan.
     """
     specs = read_table(spark, folder, "comparison_specs")
-    rows = specs.orderBy("suite", "position", "spec_id").limit(MAX_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} comparison specs")
+    rows = specs.orderBy("suite", "position", "spec_id").collect()
     suites: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         suites.setdefault(r["suite"], []).append((r["spec_id"], r["spec"]))
@@ -49,9 +45,7 @@ def comparison_suites(spark: SparkSession, folder: str) -> dict[str, list[tuple[
 def suite_specs(spark: SparkSession, folder: str, suite: str = DEFAULT_SUITE) -> list[str]:
     """The specs of one suite, in order."""
     specs = read_table(spark, folder, "comparison_specs")
-    rows = specs.where(F.col("suite") == suite).orderBy("position", "spec_id").limit(MAX_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} comparison specs")
+    rows = specs.where(F.col("suite") == suite).orderBy("position", "spec_id").collect()
     if not rows:
         raise ValueError(f"no comparison suite {suite!r}")
     return [r["spec"] for r in rows]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosscheck.operators import derive
 from crosscheck.plans.common import ledger, statement
 from crosscheck.sources.sinks import export
-from crosscheck.workspace import job_path
+from crosscheck.workspace import run_path
 
 MATCH_SHARE = 0.85
 
@@ -57,7 +57,7 @@ def statement_defects(df: DataFrame) -> DataFrame:
 
 def inject_statement_defects(spark: SparkSession, folder: str) -> DataFrame:
     """A defective copy of the statement, written as a table and read back."""
-    path = job_path(spark, "defective_statement")
+    path = run_path(spark, "defective_statement")
     export(statement_defects(statement(spark, folder)), path, "parquet")
     return spark.read.parquet(path)
 
@@ -70,7 +70,7 @@ def test_ledger(bank: DataFrame) -> DataFrame:
 
 def derive_test_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A test ledger derived from the statement, written as a table and read back."""
-    path = job_path(spark, "test_ledger")
+    path = run_path(spark, "test_ledger")
     export(test_ledger(statement(spark, folder)), path, "parquet")
     return spark.read.parquet(path)
 

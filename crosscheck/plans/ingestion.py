@@ -10,7 +10,7 @@ from crosscheck.sources import uploads as raw
 from crosscheck.sources.files import format_column, load
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import BANK_STATEMENT, read_table, table_path
-from crosscheck.workspace import job_path
+from crosscheck.workspace import job_path, run_path
 
 
 def route_uploads(uploads: DataFrame) -> DataFrame:
@@ -45,7 +45,9 @@ def ingest_lines(
     export(raw.quarantined(parsed), quarantine_path, "parquet")
     good = spark.read.parquet(accepted_path)
     if log is not None:
-        per_upload = good.groupBy("upload_id").agg(F.count(F.lit(1)).cast("long").alias("_rows"))
+        # Uploads without any accepted row are audited too, those with only a header included.
+        rows = good.groupBy("upload_id").agg(F.count(F.lit(1)).cast("long").alias("_rows"))
+        per_upload = lines.select("upload_id").distinct().join(rows, "upload_id", "left").fillna(0, ["_rows"])
         payload = F.struct(
             F.concat(F.lit("upload:"), F.col("upload_id").cast("string")).alias("source_path"),
             F.lit("csv").alias("source_type"),
@@ -74,17 +76,19 @@ def ingest_statement_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_lines(
         spark,
         read_table(spark, folder, "upload_lines"),
-        job_path(spark, "ingested_statement"),
-        job_path(spark, "ingest_quarantine"),
+        run_path(spark, "ingested_statement"),
+        run_path(spark, "ingest_quarantine"),
         log,
     )
 
 
 def _round_trip(spark: SparkSession, folder: str, fmt: str, name: str, single_file: bool = False) -> DataFrame:
     src = read_table(spark, folder, "bank_statement")
-    path = job_path(spark, "sinks", name)
+    path = run_path(spark, "sinks", name)
     export(src, path, fmt, single_file=single_file)
-    return load(spark, path, fmt, schema=BANK_STATEMENT)
+    # Quoted fields may hold line ends, as the writer keeps them.
+    options = {"multi_line": True} if fmt == "csv" else {}
+    return load(spark, path, fmt, schema=BANK_STATEMENT, **options)
 
 
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ The statement (``bank_statement``) is the left side and the ledger
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ from crosscheck.plans.common import (
 )
 from crosscheck.sources.files import load
 from crosscheck.sources.sinks import export
-from crosscheck.workspace import in_parallel, job_path
+from crosscheck.workspace import in_parallel, run_path
 
 MATCH_THRESHOLD = 0.90
 # Rows of one key that one join task should not have to hold; such keys are split.
@@ -266,7 +267,7 @@ def _single_comparison(spark: SparkSession, folder: str, spec: str) -> DataFrame
     rec = statement_to_ledger(spark, folder, [spec])
     check = rec.checks[0]
     a, b = rec.check_columns(check)
-    return rec.classified.where(F.col("status") == DISCREPANT).select(*PAIR_COLUMNS, a.alias("a"), b.alias("b"))
+    return rec.discrepancies_with_sides.select(*PAIR_COLUMNS, a.alias("a"), b.alias("b"))
 
 
 def compare_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +308,10 @@ def _spec_flags(rec: Reconciliation, spec: str):
         ltype = rec.left.schema[check.left_column].dataType
         rtype = rec.right.schema[check.right_column].dataType
         comp = check.comparison
-        return disagreement(a, b, ltype, rtype, comp.mode, comp.tolerance), None
-    except ComparisonError as exc:
+        flag = disagreement(a, b, ltype, rtype, comp.mode, comp.tolerance)
+        rec.rows.select(flag)  # types that can't be compared raise here, for this spec alone
+        return flag, None
+    except (ComparisonError, AnalysisException) as exc:
         return None, str(exc)
 
 
@@ -408,10 +411,14 @@ def export_reconciliation_json(spark: SparkSession, folder: str) -> DataFrame:
 def export_reconciliation_by_status(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write the classified rows by status and read them back."""
     rec = classified(spark, folder)
-    path = job_path(spark, f"reconciliation_by_status_{fmt.lower()}")
+    path = run_path(spark, f"reconciliation_by_status_{fmt.lower()}")
     export_reconciliation(rec, path, fmt)
-    back = load(spark, path, fmt, schema=rec.classified.drop("status").schema if fmt.lower() != "csv" else None)
-    return back.select(*EXPORT_COLUMNS)
+    schema = rec.classified.drop("status").schema
+    if fmt.lower() != "csv":
+        return load(spark, path, fmt, schema=schema).select(*EXPORT_COLUMNS)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "failed_checks" else f for f in schema.fields])
+    back = load(spark, path, fmt, schema=as_text, multi_line=True)
+    return back.withColumn("failed_checks", F.from_json("failed_checks", "array<string>")).select(*EXPORT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the jobs above.

@@ -27,7 +27,7 @@ from crosscheck.plans.reconciliation import HOT_KEY_ROWS
 from crosscheck.plans.validation import load_rules
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import table_path
-from crosscheck.workspace import in_parallel, job_path
+from crosscheck.workspace import in_parallel, run_path
 
 SUMMARY_COLUMNS = [
     "total_records_source1",
@@ -138,4 +138,4 @@ def run_statement_to_ledger(
 
 def reconcile_statement_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end run over a folder of landing tables, writing under the shared folder."""
-    return run_statement_to_ledger(spark, folder, job_path(spark, "statement_to_ledger"))
+    return run_statement_to_ledger(spark, folder, run_path(spark, "statement_to_ledger"))

@@ -7,6 +7,7 @@ Rules come from the ``quality_rules`` table; each rule runs on the table its
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from crosscheck.operators import reports
 from crosscheck.operators.lineage import AuditLog
 from crosscheck.operators.profile import null_profile
 from crosscheck.operators.validate import validate, validate_all, validate_groups, violating_rows
-from crosscheck.plans.common import LEDGER, MAX_DEFINITIONS, STATEMENT, ledger, statement
+from crosscheck.plans.common import LEDGER, STATEMENT, ledger, statement
 from crosscheck.sources.files import read_csv
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import read_table
-from crosscheck.workspace import job_path
+from crosscheck.workspace import job_path, run_path
 
 VALIDATION_THRESHOLD = 0.95
 # Order in which each table's rows arrived, for quarantine lists.
@@ -40,9 +41,7 @@ def load_rules(spark: SparkSession, folder: str) -> list[Rule]:
     Rules are configuration (a few rows), read once into the plan.
     """
     table = read_table(spark, folder, "quality_rules")
-    rows = table.orderBy("dataset", "position", "rule_id").limit(MAX_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} quality rules")
+    rows = table.orderBy("dataset", "position", "rule_id").collect()
     return rules_from_rows(rows)
 
 
@@ -203,7 +202,7 @@ def violating_rows_by_dataset(spark: SparkSession, folder: str, cap: int = VIOLA
 
 def validation_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine list written to a table and read back."""
-    path = job_path(spark, "quarantine_violations")
+    path = run_path(spark, "quarantine_violations")
     export(violating_rows_by_dataset(spark, folder), path, "parquet")
     return spark.read.parquet(path).select("dataset", "rule_name", "row_rank", "row_id", "reference_number", "value")
 
@@ -223,9 +222,9 @@ def run_stamp(now: dt.datetime | None = None) -> tuple[str, str]:
 def _stamped_export(df: DataFrame, spark: SparkSession, name: str, now: dt.datetime | None) -> DataFrame:
     stamp, suffix = run_stamp(now)
     stamped = df.withColumn("timestamp", F.lit(stamp).cast("timestamp_ntz"))
-    path = job_path(spark, "exports", f"{name}_{suffix}.csv")
+    path = os.path.join(run_path(spark, "exports"), f"{name}_{suffix}.csv")
     export(stamped, path, "csv", single_file=True)
-    return read_csv(spark, path, schema=stamped.schema)
+    return read_csv(spark, path, schema=stamped.schema, multi_line=True)
 
 
 def export_validation_summary(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
@@ -251,7 +250,7 @@ def validate_and_score_datasets(spark: SparkSession, folder: str, now: dt.dateti
             log.validation(name, scores.where(F.col("dataset") == name), parent_ids=[])
         log.flush()
         profile = null_profile(datasets(spark, folder))
-        export(profile, job_path(spark, "exports", "null_profile"), "parquet")
+        export(profile, run_path(spark, "exports", "null_profile"), "parquet")
         out = scores.orderBy("dataset_pos").select(*SCORE_COLUMNS, reports.band().alias("band"))
         return spark.createDataFrame(out.collect(), out.schema)
     finally:

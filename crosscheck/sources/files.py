@@ -10,11 +10,10 @@ from pyspark.sql import types as T
 
 from crosscheck.sources.sinks import CSV_OPTIONS, JSON_OPTIONS
 from crosscheck.sources.xlsx import read_xlsx
+from crosscheck.workspace import materialize
 
 # File extensions each reader accepts, compared without case.
 EXTENSIONS = {".csv": "csv", ".xlsx": "excel", ".xls": "excel", ".parquet": "parquet", ".json": "json", ".jsonl": "json"}
-# File blocks whose line offsets may be shipped to every task (about 150 bytes each).
-MAX_BROADCAST_BLOCKS = 200_000
 # Declared types that name a reader directly, compared without case or edge spaces.
 DECLARED = {"csv": "csv", "excel": "excel"}
 
@@ -46,13 +45,14 @@ def read_csv(
     paths: str | list[str],
     schema: T.StructType | None = None,
     infer: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read CSV with a header row; quotes are doubled inside quoted fields.
 
     With no ``schema`` and ``infer=False`` every column is text. Declaring a
-    schema avoids the extra pass that inference makes over the files.
+    schema avoids the extra pass that inference makes over the files. Only with
+    ``multi_line`` may quoted fields hold line ends; each file is then one task.
     """
     opts = dict(CSV_OPTIONS)
     # An empty unquoted field is always NULL; a NULL marker that never occurs in
@@ -110,11 +110,15 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFra
     aggregate with one row per block; the same aggregate keeps each file's
     first line as ``_header``. Returns the lines and the block table.
     """
-    lines = spark.read.text(path).select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
+    # The lines are written once with their numbers: a second scan could split the files elsewhere.
+    lines = materialize(
+        spark.read.text(path).select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+        ),
+        "csv-lines",
     )
     blocks = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"), F.min_by("value", "_id").alias("_head")
@@ -127,11 +131,8 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFra
         F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.first("_head").over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_header"),
     )
-    # One row per file block: small next to the lines. Broadcast it when its
-    # size is known to be small, otherwise join by shuffle.
-    blocks = blocks.checkpoint()
-    small = blocks.count() <= MAX_BROADCAST_BLOCKS
-    out = lines.join(F.broadcast(blocks) if small else blocks, ["_file", "_block"])
+    blocks = materialize(blocks, "csv-blocks")
+    out = lines.join(blocks, ["_file", "_block"])
     out = out.withColumn("line_no", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
     return out.drop("_block", "_first", "_offset", "_id"), blocks
 

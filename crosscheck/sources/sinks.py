@@ -35,6 +35,9 @@ JSON_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Folders that this process wrote; only these may be written again.
+_written: set[str] = set()
+
 SINK_FORMATS = ("parquet", "csv", "json")
 
 
@@ -44,9 +47,12 @@ def export(
     fmt: str = "parquet",
     single_file: bool = False,
     partition_by: Sequence[str] | None = None,
-    mode: str = "overwrite",
 ) -> None:
-    """Write ``df`` to ``path`` as ``parquet``, ``csv`` or ``json`` (JSON Lines)."""
+    """Write ``df`` to ``path`` as ``parquet``, ``csv`` or ``json`` (JSON Lines).
+
+    Writing again to a folder that the same run wrote leaves one copy. Any
+    other folder that exists is left alone and raises.
+    """
     fmt = fmt.lower().strip()
     if fmt == "jsonl":
         fmt = "json"
@@ -54,7 +60,7 @@ def export(
         raise ValueError(f"unknown export format {fmt!r}; expected one of {SINK_FORMATS}")
     if single_file:
         df = df.repartition(1)
-    writer = df.write.mode(mode)
+    writer = df.write.mode("overwrite" if path in _written else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -63,3 +69,4 @@ def export(
         writer.options(**JSON_OPTIONS).json(path)
     else:
         writer.parquet(path)
+    _written.add(path)

@@ -221,7 +221,7 @@ def decoded_cells(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per sheet row of every workbook: ``source_file, sheet_row, cells``."""
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
         .option("recursiveFileLookup", "true")
         .load(path)
         .select("path", "content")
@@ -287,7 +287,10 @@ def read_xlsx(spark: SparkSession, path: str | list[str], infer: bool = True, wi
 
     Column names come from each workbook's first row and are matched by name,
     in order of first appearance. With ``infer=False`` every column is text.
+    Old binary ``.xls`` workbooks are refused.
     """
+    if old := [p for p in ([path] if isinstance(path, str) else path) if p.lower().endswith(".xls")]:
+        raise ValueError(f"binary .xls workbooks can't be read, save them as .xlsx: {old}")
     # Decoding is the costly step: do it once, keep the cells in the checkpoint folder.
     cells = decoded_cells(spark, path).checkpoint()
     profile = _kind_profile(cells)

@@ -38,13 +38,18 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "crosscheck", *parts)
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new path below the shared folder, so that no run replaces another's tables."""
+    return job_path(spark, *parts, uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame once to a new folder below the shared one and read it back.
 
     Later steps then reuse the written rows instead of recomputing them, also
     after an executor is lost.
     """
-    path = job_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    path = run_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

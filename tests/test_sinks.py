@@ -6,6 +6,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from crosscheck.plans.audit import export_lineage
 from crosscheck.sources.files import load
@@ -31,10 +32,20 @@ def test_round_trip_keeps_values(spark, fmt):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
     export(df, path, fmt)
     export(df, path, fmt)  # writing twice leaves one copy
-    back = load(spark, path, fmt, schema=BANK_STATEMENT)
+    # One text holds a line end, which only a multi-line read keeps in its field.
+    options = {"multi_line": True} if fmt == "csv" else {}
+    back = load(spark, path, fmt, schema=BANK_STATEMENT, **options)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_a_folder_of_another_run_is_left_alone(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(AnalysisException):
+        export(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_single_file_on_request(spark):
     df = spark.createDataFrame(ROWS, BANK_STATEMENT).repartition(4)
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
