@@ -1,6 +1,7 @@
 """Removing passages that earlier documents already contain.
 
-Texts are cut into lines, and long lines at sentence ends. From every unit on,
+Texts are cut into lines, lines at sentence ends, and sentences too long to be
+compared whole after words that their own hash picks. From every unit on,
 the fewest whole units that hold ``min_words`` words form a block. Blocks are
 normalised and hashed, and digests are grouped over all documents; wherever a
 block occurs again, its units go. Only the earliest occurrence stays, and short
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,13 @@ from crosscheck.workspace import materialize
 MIN_WORDS = 25
 #: A unit ends with its line, or with a full stop, question or exclamation mark before white space.
 UNIT_END = re.compile(r"\n\s*|[.!?]\s+")
+WORD_END = re.compile(r"\S\s+")
+#: A unit of more words is cut further. The words decide where, so equal passages are cut alike wherever they start.
+LONGEST_UNIT = 25
+
+
+def cuts_after(word: str) -> bool:
+    return zlib.crc32(word.encode()) % 4 == 0
 
 
 def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], np.ndarray, list[bytes]]:
@@ -33,11 +42,21 @@ def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], np.ndarray
     Letter case and the amount of white space make no difference to a digest.
     Units too near the end to be followed by enough words start no block.
     """
-    starts = [0, *(m.end() for m in UNIT_END.finditer(text))]
-    if starts[-1] < len(text):
-        starts.append(len(text))
-    lower = text.lower() if len(text.lower()) == len(text) else text
-    units = [lower[a:z].split() for a, z in zip(starts, starts[1:])]
+    edges = [0, *(m.end() for m in UNIT_END.finditer(text))]
+    if edges[-1] < len(text):
+        edges.append(len(text))
+    starts, units = [], []
+    for a, z in zip(edges, edges[1:]):
+        words = text[a:z].lower().split()
+        starts.append(a)
+        if len(words) <= LONGEST_UNIT:
+            units.append(words)
+        else:
+            ends = [m.end() for m in WORD_END.finditer(text, a, z)]
+            cuts = [i for i in range(1, len(words)) if cuts_after(words[i - 1]) or words[i - 1] == words[i]]
+            starts += [ends[i - 1] for i in cuts]
+            units += [words[i:j] for i, j in zip([0, *cuts], [*cuts, len(words)])]
+    starts.append(len(text))
     total = np.cumsum([0, *map(len, units)])
     ends = np.searchsorted(total, total[:-1] + min_words)
     ends = ends[ends < len(total)]
@@ -52,10 +71,11 @@ def repeated_in_text(ends: np.ndarray, digests: list[bytes]) -> list[int]:
 
 
 def cut_out(text: str, again: list[int], min_words: int = MIN_WORDS) -> tuple[str, list[dict]]:
-    """The text without the blocks listed in ``again`` and those it repeats itself, and the removed spans."""
+    """The text without all blocks equal to those listed in ``again`` and those it repeats itself, and the removed spans."""
     starts, ends, digests = blocks(text, min_words)
+    known = {digests[i] for i in again}
     gone = np.zeros(len(starts) + 1, np.int64)
-    for i in {*again, *repeated_in_text(ends, digests)}:
+    for i in {*repeated_in_text(ends, digests), *(i for i, d in enumerate(digests) if d in known)}:
         gone[i] += 1
         gone[ends[i]] -= 1
     edges = np.diff(np.concatenate([[0], np.cumsum(gone) > 0]).astype(np.int8))
@@ -78,9 +98,9 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             doc_ids, at, found = [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = blocks(text, min_words)[2]
+                own = {d: i for i, d in enumerate(blocks(text, min_words)[2])}  # each digest once
                 doc_ids += [doc] * len(own)
-                at += range(len(own))
+                at += own.values()
                 found += own
             halves = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
             columns = [pa.array(doc_ids, pa.int64()), pa.array(at, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])]

@@ -91,6 +91,19 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert passages.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_passage_inside_long_sentences_is_found_wherever_it_starts():
+    words = lambda seed, n: sentences(seed, n).replace(".", "")
+    for seed in range(100, 130):
+        passage = words(seed, 10)
+        first, second = f"{words(2, 4)} {passage} {words(3, 5)}", f"{words(4, 1)}  {passage.title()} {words(5, 6)}."
+        known = set(passages.blocks(first)[2])
+        text, spans = passages.cut_out(second, [i for i, d in enumerate(passages.blocks(second)[2]) if d in known])
+        assert all(second[s["start"] : s["end"]].strip() in passage.title() for s in spans)
+        left = set(text.split()) & set(passage.title().split())
+        assert words(4, 1) in text and words(5, 6) in text and len(left) < passages.MIN_WORDS
+    assert len(passages.cut_out("again " * 500, [])[0].split()) <= 2 * passages.MIN_WORDS
+
+
 def test_packed_pieces_hold_every_token_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED_ROWS", 20)
     rows = corpus()
