@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,6 @@ WORD_END = re.compile(r"\S\s+")
 LONGEST_UNIT = 25
 
 
-def cuts_after(word: str) -> bool:
-    return zlib.crc32(word.encode()) % 4 == 0
-
-
 def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], np.ndarray, list[bytes]]:
     """Unit starts (and the text's end), the unit at which each block ends, and the blocks' 128-bit digests.
 
@@ -53,15 +50,16 @@ def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], np.ndarray
             units.append(words)
         else:
             ends = [m.end() for m in WORD_END.finditer(text, a, z)]
-            cuts = [i for i in range(1, len(words)) if cuts_after(words[i - 1]) or words[i - 1] == words[i]]
+            cuts = [i for i, (w, following) in enumerate(pairwise(words), 1) if w == following or crc32(w.encode()) % 4 == 0]
             starts += [ends[i - 1] for i in cuts]
             units += [words[i:j] for i, j in zip([0, *cuts], [*cuts, len(words)])]
     starts.append(len(text))
     total = np.cumsum([0, *map(len, units)])
     ends = np.searchsorted(total, total[:-1] + min_words)
     ends = ends[ends < len(total)]
-    joined = [" ".join(u) for u in units]
-    return starts, ends, [xxhash.xxh3_128_digest(" ".join(filter(None, joined[a:z]))) for a, z in enumerate(ends.tolist())]
+    joined = [" ".join([*u, ""]).encode() for u in units]
+    whole, at = b"".join(joined), [0, *accumulate(map(len, joined))]
+    return starts, ends, [xxhash.xxh3_128_digest(whole[at[a] : at[z]]) for a, z in enumerate(ends.tolist())]
 
 
 def repeated_in_text(ends: np.ndarray, digests: list[bytes]) -> list[int]:
