@@ -1,11 +1,13 @@
 """Removing passages that earlier documents already contain.
 
-Texts are cut into lines, lines at sentence ends, and sentences too long to be
-compared whole after words that their own hash picks. From every unit on,
-the fewest whole units that hold ``min_words`` words form a block. Blocks are
-normalised and hashed, and digests are grouped over all documents; wherever a
-block occurs again, its units go. Only the earliest occurrence stays, and short
-phrases that many texts share by chance are never touched.
+Texts are cut into short units at line and sentence ends and, where these are
+far apart, after words that their own hashes pick. The cuts depend on the
+nearest words only, so equal passages are cut alike wherever they stand. From
+every unit on, the fewest whole units that hold ``min_words`` words form a
+block. Blocks are normalised and hashed, and digests are grouped over all
+documents; wherever a block occurs again, its units go. Only the earliest
+occurrence stays, and short phrases that many texts share by chance are never
+touched.
 """
 
 from __future__ import annotations
@@ -13,8 +15,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,57 +26,80 @@ from pyspark.sql import functions as F
 from crosscheck.workspace import materialize
 
 MIN_WORDS = 25
-#: A unit ends with its line, or with a full stop, question or exclamation mark before white space.
-UNIT_END = re.compile(r"\n\s*|[.!?]\s+")
-WORD_END = re.compile(r"\S\s+")
-#: A unit of more words is cut further. The words decide where, so equal passages are cut alike wherever they start.
-LONGEST_UNIT = 25
-
-
-def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[list[int], np.ndarray, list[bytes]]:
-    """Unit starts (and the text's end), the unit at which each block ends, and the blocks' 128-bit digests.
+#: At least one of so many words in a row ends a unit. With 6, any 50 equal words in a row share a block of 25.
+LONGEST_UNIT = 6
+WORD = re.compile(r"\S+\s*")
+ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+
+
+def split_words(text: str) -> tuple[list[str], list[int]]:
+    """Words in lower case, and how many of them stand before each line's end."""
+    words, ends = [], []
+    for line in text.lower().split("\n"):
+        words += line.split()
+        ends.append(len(words))
+    return words, ends
+
+
+def unit_edges(whole: bytes, after: np.ndarray, line_ends: list[int]) -> np.ndarray:
+    """Word numbers at which units start, and the number of words, from the words' bytes and the places after each word."""
+    n = len(after)
+    stop = ENDS_SENTENCE[np.frombuffer(whole, np.uint8)[after - 2]]
+    stop[[e - 1 for e in line_ends if e]] = True
+    # A word's hash is made of its last eight bytes, without those of the word before.
+    last = np.ndarray(len(whole) + 1, "<u8", b" " * 8 + whole, strides=(1,))[after]
+    last >>= (8 * np.maximum(8 - np.diff(after, prepend=0), 0)).astype(np.uint64)
+    last = (last ^ (last >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    # The smallest of every few words in a row ends a unit: a line or sentence end if there is one, and the last of equal ones.
+    order = np.where(stop, np.uint64(0), last >> np.uint64(32) << np.uint64(32)) + np.arange(n, 0, -1, dtype=np.uint64)
+    least = order
+    for k in range(1, min(LONGEST_UNIT, n)):
+        least = np.minimum(least[:-1], order[k:])
+    stop[n - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    stop[-1] = True
+    return np.concatenate([[0], np.flatnonzero(stop) + 1])
+
+
+def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Numbers of the first word of each block and of the word after it, and the blocks' 128-bit digests.
 
     Letter case and the amount of white space make no difference to a digest.
     Units too near the end to be followed by enough words start no block.
     """
-    edges = [0, *(m.end() for m in UNIT_END.finditer(text))]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    starts, units = [], []
-    for a, z in zip(edges, edges[1:]):
-        words = text[a:z].lower().split()
-        starts.append(a)
-        if len(words) <= LONGEST_UNIT:
-            units.append(words)
-        else:
-            ends = [m.end() for m in WORD_END.finditer(text, a, z)]
-            cuts = [i for i, (w, following) in enumerate(pairwise(words), 1) if w == following or crc32(w.encode()) % 4 == 0]
-            starts += [ends[i - 1] for i in cuts]
-            units += [words[i:j] for i, j in zip([0, *cuts], [*cuts, len(words)])]
-    starts.append(len(text))
-    total = np.cumsum([0, *map(len, units)])
-    ends = np.searchsorted(total, total[:-1] + min_words)
-    ends = ends[ends < len(total)]
-    joined = [" ".join([*u, ""]).encode() for u in units]
-    whole, at = b"".join(joined), [0, *accumulate(map(len, joined))]
-    return starts, ends, [xxhash.xxh3_128_digest(whole[at[a] : at[z]]) for a, z in enumerate(ends.tolist())]
-
-
-def repeated_in_text(ends: np.ndarray, digests: list[bytes]) -> list[int]:
+    words, line_ends = split_words(text)
+    if not words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), []
+    whole = " ".join([*words, ""]).encode()
+    after = np.flatnonzero(np.frombuffer(whole, np.uint8) == 32) + 1
+    edges = unit_edges(whole, after, line_ends)
+    ahead = np.searchsorted(edges, edges + min_words)
+    ahead = ahead[ahead < len(edges)]
+    first, end = edges[: len(ahead)], edges[ahead]
+    at = np.concatenate([[0], after])
+    return first, end, [xxhash.xxh3_128_digest(whole[a:z]) for a, z in zip(at[first].tolist(), at[end].tolist())]
+
+
+def repeated_in_text(first: np.ndarray, end: np.ndarray, digests: list[bytes]) -> list[int]:
     """Blocks that repeat an earlier block of the same text without overlapping it."""
-    first: dict[bytes, int] = {}
-    return [i for i, d in enumerate(digests) if i >= ends[first.setdefault(d, i)]]
+    if len(set(digests)) == len(digests):
+        return []
+    earliest: dict[bytes, int] = {}
+    return [i for i, d in enumerate(digests) if first[i] >= end[earliest.setdefault(d, i)]]
 
 
 def cut_out(text: str, again: list[int], min_words: int = MIN_WORDS) -> tuple[str, list[dict]]:
     """The text without all blocks equal to those listed in ``again`` and those it repeats itself, and the removed spans."""
-    starts, ends, digests = blocks(text, min_words)
+    first, end, digests = blocks(text, min_words)
     known = {digests[i] for i in again}
-    gone = np.zeros(len(starts) + 1, np.int64)
-    for i in {*repeated_in_text(ends, digests), *(i for i, d in enumerate(digests) if d in known)}:
-        gone[i] += 1
-        gone[ends[i]] -= 1
+    cut = sorted({*repeated_in_text(first, end, digests), *(i for i, d in enumerate(digests) if d in known)})
+    if not cut:
+        return text, []
+    gone = np.zeros(end.max() + 2, np.int64)
+    np.add.at(gone, first[cut], 1)
+    np.add.at(gone, end[cut], -1)
     edges = np.diff(np.concatenate([[0], np.cumsum(gone) > 0]).astype(np.int8))
+    # Each word's place in the text; white space before the first word belongs to it.
+    starts = [0, *np.cumsum([len(text) - len(text.lstrip()), *map(len, WORD.findall(text))])[1:].tolist()]
     spans = [{"start": starts[a], "end": starts[z]} for a, z in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))]
     kept = zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(text)])
     return "".join(text[a:z] for a, z in kept), spans

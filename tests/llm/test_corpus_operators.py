@@ -104,6 +104,22 @@ def test_a_passage_inside_long_sentences_is_found_wherever_it_starts():
     assert len(passages.cut_out("again " * 500, [])[0].split()) <= 2 * passages.MIN_WORDS
 
 
+def without_known(first, second):
+    """What is left of the second text when the first is known."""
+    known = set(passages.blocks(first)[2])
+    return passages.cut_out(second, [i for i, d in enumerate(passages.blocks(second)[2]) if d in known])[0]
+
+
+def test_every_run_of_fifty_words_is_found():
+    # Made-up words in sentences of any length; the run starts and stops anywhere in them.
+    rng = random.Random(9)
+    words = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(10 ** rng.randrange(1, 6))}" + "." * (rng.random() < 0.06) for _ in range(n)]
+    for _ in range(2000):
+        run = words(50)
+        first, second = (" ".join([*words(rng.randrange(40)), *run, *words(rng.randrange(40))]) for _ in range(2))
+        assert len(without_known(first, second)) < len(second)
+
+
 def test_packed_pieces_hold_every_token_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED_ROWS", 20)
     rows = corpus()
