@@ -3,8 +3,8 @@
 Texts are cut into short units at line and sentence ends and, where these are
 far apart, after words that their own hashes pick. The cuts depend on the
 nearest words only, so equal passages are cut alike wherever they stand. From
-every unit on, the fewest whole units that hold ``min_words`` words form a
-block. Blocks are normalised and hashed, and digests are grouped over all
+every unit's start on, and back from every unit's end, the fewest whole units
+that hold ``min_words`` words form a block. Blocks are normalised and hashed, and digests are grouped over all
 documents; wherever a block occurs again, its units go. Only the earliest
 occurrence stays, and short phrases that many texts share by chance are never
 touched.
@@ -28,14 +28,21 @@ from crosscheck.workspace import materialize
 MIN_WORDS = 25
 #: At least one of so many words in a row ends a unit. With 6, any 50 equal words in a row share a block of 25.
 LONGEST_UNIT = 6
-WORD = re.compile(r"\S+\s*")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese put no spaces between words, so each character counts as one.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*")
+FULL_STOP = re.compile("[。！？]")
 ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
 def split_words(text: str) -> tuple[list[str], list[int]]:
     """Words in lower case, and how many of them stand before each line's end."""
+    text = text.lower()
+    if not text.isascii() and CHARACTER.search(text):
+        text = FULL_STOP.sub("\\g<0>\n", CHARACTER.sub(r" \g<0> ", text))
     words, ends = [], []
-    for line in text.lower().split("\n"):
+    for line in text.split("\n"):
         words += line.split()
         ends.append(len(words))
     return words, ends
@@ -64,17 +71,27 @@ def blocks(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarra
     """Numbers of the first word of each block and of the word after it, and the blocks' 128-bit digests.
 
     Letter case and the amount of white space make no difference to a digest.
-    Units too near the end to be followed by enough words start no block.
+    A text of fewer than ``min_words`` words is one block, which equals no part of a longer text.
     """
     words, line_ends = split_words(text)
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), []
     whole = " ".join([*words, ""]).encode()
     after = np.flatnonzero(np.frombuffer(whole, np.uint8) == 32) + 1
-    edges = unit_edges(whole, after, line_ends)
-    ahead = np.searchsorted(edges, edges + min_words)
-    ahead = ahead[ahead < len(edges)]
-    first, end = edges[: len(ahead)], edges[ahead]
+    if len(words) < min_words:
+        first, end = np.array([0]), np.array([len(words)])
+    else:
+        edges = unit_edges(whole, after, line_ends)
+        ahead = np.searchsorted(edges, edges + min_words)
+        ahead = ahead[ahead < len(edges)]
+        # Where a block from a start already ends, the one back from that end is the same as one of them.
+        is_open = edges >= min_words
+        is_open[ahead] = False
+        open_ends = edges[is_open]
+        back = np.searchsorted(edges, open_ends - min_words, "right") - 1
+        first, end = np.concatenate([edges[: len(ahead)], edges[back]]), np.concatenate([edges[ahead], open_ends])
+        order = np.lexsort([end, first])
+        first, end = first[order], end[order]
     at = np.concatenate([[0], after])
     return first, end, [xxhash.xxh3_128_digest(whole[a:z]) for a, z in zip(at[first].tolist(), at[end].tolist())]
 

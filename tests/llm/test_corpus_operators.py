@@ -120,6 +120,26 @@ def test_every_run_of_fifty_words_is_found():
         assert len(without_known(first, second)) < len(second)
 
 
+def test_a_repeated_text_goes_to_its_last_word():
+    rng = random.Random(10)
+    for n in (*range(1, 90), 500):
+        text = " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(10 ** rng.randrange(1, 6))}" + "." * (rng.random() < 0.1) for _ in range(n))
+        assert without_known(text, f" {text.upper()}\n") == ""
+        if n >= 25:
+            assert without_known(f"Before that. {text}. And after.", f"Other start. {text}. Other end.") == "Other start. Other end."
+    assert without_known("One two three. " * 9, "One two three.") == "One two three."
+
+
+def test_characters_count_where_words_have_no_spaces():
+    # Made-up strings of Chinese characters.
+    rng = random.Random(11)
+    signs = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    text = signs(80)
+    assert without_known(text, text) == ""
+    start, end = signs(30), signs(30)
+    assert without_known(f"{signs(9)}。{text}。{signs(9)}", f"{start}。{text}。{end}") == f"{start}。{end}"
+
+
 def test_packed_pieces_hold_every_token_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANKED_ROWS", 20)
     rows = corpus()
