@@ -39,6 +39,7 @@ INLINE = frozenset(
 CLOSES_SAME = frozenset("li dt dd tr td th option thead tbody tfoot".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th section header hgroup".split())
 
+WHOLE = frozenset("html body main article".split())
 OTHER_ELEMENTS = frozenset("nav footer aside form button dialog menu".split())
 OTHER_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog alert form menu menubar toolbar".split())
 #: Words of class and id attributes that mark what is not the article.
@@ -47,15 +48,21 @@ OTHER_NAMES = frozenset(
     footer gdpr masthead menu modal nav navbar navigation newsletter notice notices outbrain pagination popup promo promotion related
     replies respond share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget""".split()
 )
+#: They may stand beside such words in one name ("site-footer"); with any other ("has-sidebar") it means something else.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box buttons container content global header inner item items left links list main page primary right secondary section site slot top wrap wrapper".split()
+)
+#: An element with this share of the article element's text, or of a page without any, is not set apart for its class or id.
+MOST = 0.75
 #: A container is part of the article from this share of the best container's score on.
 SHARE = 0.1
 
 
 def is_other(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is set apart from the article by its name or attributes."""
+    """Whether an element is set apart from the article by its name, role or being hidden."""
     if name in OTHER_ELEMENTS or (name == "header" and not in_article):
         return True
-    if name in ("html", "body", "main", "article") or not attributes:
+    if name in WHOLE or not attributes:
         return False
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
@@ -63,20 +70,58 @@ def is_other(name: str, attributes: str, in_article: bool) -> bool:
             return True
         if key == "role" and value in OTHER_ROLES:
             return True
-        if key in ("class", "id") and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
     return False
 
 
-def text_nodes(page: str):
-    """(path, text) per stretch of text outside the elements set apart; a None text is a block's edge."""
-    stack: list[tuple[str, str, bool]] = []  # element, path, set apart
-    at = 0
+def is_named_other(name: str, attributes: str) -> bool:
+    """Whether a class or the id of an element says that it is not part of the article."""
+    if name in WHOLE or not attributes:
+        return False
+    for key, *values in ATTRIBUTE.findall(attributes):
+        if key.lower() in ("class", "id"):
+            for whole in "".join(values).lower().split():
+                words = set(re.findall("[a-z]+", whole))
+                if not OTHER_NAMES.isdisjoint(words) and words <= OTHER_NAMES | PLACE_NAMES:
+                    return True
+    return False
+
+
+def text_nodes(page: str) -> list[tuple[str, tuple[int, ...], str | None]]:
+    """(path, numbers of its elements, text) per stretch of text outside the elements set apart; a None text is a block's edge.
+
+    An element named as something else still counts as part of the article if all
+    article elements of the page are inside, or most text of the article element
+    around it or, on pages without any, of the page.
+    """
+    nodes = list(all_nodes(page))
+    if not any(named for _, _, named, _ in nodes):
+        return [(path, trail, text) for path, trail, _, text in nodes]
+    articles, within, length = {}, {}, defaultdict(int)
+    for path, trail, named, text in nodes:
+        if not text or not text.strip():
+            continue
+        outermost = next((number for part, number in zip(path.split("/")[1:], trail) if part in ("article", "main")), None)
+        if outermost:
+            articles[outermost] = {element for element in named if element < outermost}
+        # An element's text is compared with that of the article around it, or else of the page.
+        for element in named:
+            within[element] = outermost if outermost and element > outermost else 0
+        for element in {0, outermost or 0, *named}:
+            length[element] += len(text.strip())
+    wrappers = set.intersection(*articles.values()) if articles else set()
+    wrappers |= {e for e, around in within.items() if (around or not articles) and length[e] >= MOST * length[around]}
+    return [(path, trail, text) for path, trail, named, text in nodes if wrappers.issuperset(named)]
+
+
+def all_nodes(page: str):
+    """(path, numbers of its elements, those named as something else, text) per stretch of text outside navigation, forms, hidden elements and the like."""
+    stack: list[tuple[str, str, bool, tuple, tuple]] = []  # element, path, set apart, numbers, those named as something else
+    at = number = 0
     while True:
         m = MARKUP.search(page, at)
-        path, other = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+        path, other, trail, named = stack[-1][1:] if stack else ("", False, (), ())
         if not other and (text := page[at : m.start() if m else len(page)]):
-            yield path, html.unescape(text)
+            yield path, trail, named, html.unescape(text)
         if not m:
             return
         at = m.end()
@@ -89,9 +134,9 @@ def text_nodes(page: str):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
-        if name in INLINE and (closing or not is_other(name, attributes, True)) and not any(e == name for e, _, _ in stack):
+        if name in INLINE and (closing or not (is_other(name, attributes, True) or is_named_other(name, attributes))) and not any(e[0] == name for e in stack):
             continue
-        yield path, None
+        yield path, trail, named, None
         if name in VOID:
             continue
         if closing:
@@ -102,9 +147,13 @@ def text_nodes(page: str):
             continue
         if stack and (stack[-1][0] == "p" and name not in INLINE or stack[-1][0] == name and name in CLOSES_SAME):
             stack.pop()
-        path, other = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        in_article = any(e in ("article", "main") for e, _, _ in stack)
-        stack.append((name, f"{path}/{name}", other or is_other(name, attributes, in_article)))
+        path, other, trail, named = stack[-1][1:] if stack else ("", False, (), ())
+        in_article = any(e[0] in ("article", "main") for e in stack)
+        other = other or is_other(name, attributes, in_article)
+        number += 1
+        if is_named_other(name, attributes):
+            named = (*named, number)
+        stack.append((name, f"{path}/{name}", other, (*trail, number), named))
 
 
 def container(path: str) -> str:
@@ -120,9 +169,9 @@ def container(path: str) -> str:
 
 def main_text(page: str) -> str:
     """Text of the article, with one space for any white space and between blocks; empty if there is none."""
-    nodes = list(text_nodes(page))
+    nodes = text_nodes(page)
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in nodes:
+    for path, _, text in nodes:
         if text and (size := len(text.strip())):
             length[path] += size
             marks[path] += len(PUNCTUATION.findall(text))
@@ -138,7 +187,7 @@ def main_text(page: str) -> str:
         score[place] = text_ratio * (1 + mark_ratio) * n**0.5
     least = SHARE * max(score.values(), default=0)
     chosen = {p for place, own in paths.items() if score[place] >= least for p in own}
-    return " ".join("".join(" " if text is None else text for path, text in nodes if text is None or path in chosen).split())
+    return " ".join("".join(" " if text is None else text for path, _, text in nodes if text is None or path in chosen).split())
 
 
 def extract_text(page: Column) -> Column:

@@ -94,6 +94,16 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert [html_text.main_text(p) for p in ("", "<p>", "a < b", "<!-- open", "<p " + "'" * 5000)][:4] == ["", "", "a < b", ""]
 
 
+def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
+    text = "One, two. Three, four. Five, six."
+    for name in ("content has-sidebar", "layout no-sidebar", "widget"):
+        for article in ("article", "div"):
+            page = f'<body><div class="{name}"><{article}><p>{text}</p></{article}><div class="sidebar"><p>Buy.</p></div></div><div class="site-footer">A, b.</div></body>'
+            assert html_text.main_text(page) == text
+    assert html_text.main_text(f'<article><div class="widget"><p>{text}</p></div></article>') == text
+    assert html_text.main_text(f'<main><div class="has-comments"><p>{text}</p></div></main><div id="comments"><article><p>Nice.</p></article></div>') == text
+
+
 def test_warc_records_keep_their_source(spark):
     body = PAGE.encode()
     headers = {"WARC-Record-ID": "<urn:x:1>", "WARC-Target-URI": "http://example.com/", "WARC-Date": "2025-01-01T00:00:00Z", "WARC-Payload-Digest": warc.digest(body)}
