@@ -4,7 +4,8 @@ Every stretch of text belongs to the path of block elements above it. Per path,
 text length and punctuation are added up and divided by the number of text
 nodes; menus have many short nodes without punctuation, articles few long ones.
 Ratios are smoothed over the paths that share a container, both measures are
-fused, and containers that reach a share of the best one are the article.
+fused, and containers that reach a share of the best one are the article, with
+all that stands between them and under the same heading.
 Elements whose name, role or class says that they are not the article
 (navigation, adverts, comments and the like) are left out from the start.
 """
@@ -40,6 +41,7 @@ CLOSES_SAME = frozenset("li dt dd tr td th option thead tbody tfoot".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th section header hgroup".split())
 
 WHOLE = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER_ELEMENTS = frozenset("nav footer aside form button dialog menu".split())
 OTHER_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog alert form menu menubar toolbar".split())
 #: Words of class and id attributes that mark what is not the article.
@@ -179,15 +181,56 @@ def main_text(page: str) -> str:
     paths = defaultdict(list)
     for path in count:
         paths[container(path)].append(path)
-    score = {}
+    if not paths:
+        return ""
+    ratio, weight = {}, {}
     for place, own in paths.items():
         # Smoothing: a heading or a short list counts with the paragraphs around it.
         n = sum(count[p] for p in own)
-        text_ratio, mark_ratio = sum(length[p] for p in own) / n, sum(marks[p] for p in own) / n
-        score[place] = text_ratio * (1 + mark_ratio) * n**0.5
-    least = SHARE * max(score.values(), default=0)
-    chosen = {p for place, own in paths.items() if score[place] >= least for p in own}
-    return " ".join("".join(" " if text is None else text for path, _, text in nodes if text is None or path in chosen).split())
+        ratio[place] = sum(length[p] for p in own) / n * (1 + sum(marks[p] for p in own) / n)
+        weight[place] = ratio[place] * n**0.5
+    best = max(weight, key=weight.get)
+    if best.endswith(("/article", "/main")):
+        chosen = {p for place, own in paths.items() if weight[place] >= SHARE * weight[best] for p in own}
+        kept = [text for path, _, text in nodes if text is None or path in chosen]
+    else:
+        # The number of text nodes finds the article but doesn't raise the bar for its other parts.
+        chosen = {p for place, own in paths.items() if ratio[place] >= SHARE * ratio[best] for p in own}
+        first, last = extent(nodes, chosen)
+        kept = [text for _, _, text in nodes[first : last + 1]]
+    return " ".join("".join(" " if text is None else text for text in kept).split())
+
+
+def extent(nodes: list[tuple[str, tuple[int, ...], str | None]], chosen: set[str]) -> tuple[int, int]:
+    """First and last node of the article around the text on the chosen paths.
+
+    It is the outermost element around that text that holds a heading of its
+    own. The page's body is too wide for that; from it, only the nearest heading
+    above the text is taken, with what follows it.
+    """
+    filled = [i for i, (_, _, text) in enumerate(nodes) if text and text.strip()]
+    inside = [i for i in filled if nodes[i][0] in chosen]
+    first, last = inside[0], inside[-1]
+    common = os.path.commonprefix([nodes[first][1], nodes[last][1]])
+    widest, above = None, first
+    for i in filled:
+        path, trail, _ = nodes[i]
+        parts = path.split("/")[1:]
+        depth = next((k for k, part in enumerate(parts) if part in HEADINGS), None)
+        if depth is None:
+            continue
+        while depth and parts[depth - 1] in LEAVES:
+            depth -= 1
+        if trail[:depth] != common[:depth]:
+            continue
+        if depth and parts[depth - 1] not in ("html", "body"):
+            widest = min(depth, widest or depth)
+        elif i < first:
+            above = i
+    if widest:
+        around = [i for i in filled if nodes[i][1][:widest] == common[:widest]]
+        first, last = min(first, around[0]), max(last, around[-1])
+    return min(first, above), last
 
 
 def extract_text(page: Column) -> Column:

@@ -94,6 +94,17 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert [html_text.main_text(p) for p in ("", "<p>", "a < b", "<!-- open", "<p " + "'" * 5000)][:4] == ["", "", "a < b", ""]
 
 
+def test_headings_and_short_parts_stay_however_long_the_article_is():
+    text = "One, two, three, four. Five, six, seven, eight, nine. Ten, eleven. "
+    for n in (1, 10, 1000):
+        body, whole = f"<p>{text}</p>" * n, (text * n).strip()
+        menu = "<ul><li><a>Home</a></li></ul>"
+        assert html_text.main_text(f"<body>{menu}<div><h1>Title</h1><div>{body}</div></div></body>") == f"Title {whole}"
+        assert html_text.main_text(f"<body>{menu}<h1>Title</h1><div>{body}</div></body>") == f"Title {whole}"
+        parts = f"<div><h1>Title</h1><div><div>Lead</div></div><div>{body}</div><section><h2>Notes</h2><div><div><p>None</p></div></div></section></div>"
+        assert html_text.main_text(f"<body>{menu}{parts}</body>") == f"Title Lead {whole} Notes None"
+
+
 def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     text = "One, two. Three, four. Five, six."
     for name in ("content has-sidebar", "layout no-sidebar", "widget"):
