@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-Every run of ``GRAM`` words is hashed, and from every ``WINDOW`` hashes in a row
-the smallest is kept (the rightmost of equal ones) with its position. Two texts
-that share a run of ``GRAM + WINDOW - 1`` words are certain to share a hash.
-All steps are column expressions over whole texts.
+Every run of ``GRAM`` characters is hashed, and from every ``WINDOW`` hashes in
+a row the smallest is kept (the rightmost of equal ones) with its position. Two
+texts that share a run of ``GRAM + WINDOW - 1`` characters are certain to share
+a hash, so short texts and scripts without spaces are compared as well as long
+ones. All steps are column expressions over whole texts.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 5, 8
+GRAM, WINDOW = 8, 8
 
 
 def let(value: Column, body) -> Column:
@@ -24,18 +25,20 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     The position is stored counting down from 2**31 - 1, so that the smallest
     number in a window is the smallest hash and, of equal ones, the rightmost.
-    A text of fewer words than a gram has one hash of all of them, and a text
-    with fewer hashes than a window keeps the smallest of them; NULL reads as
-    empty, and a text without words has one hash as well.
+    Any white space counts as one space, and none at the ends. A text shorter
+    than a gram has one hash of all of it, and a text with fewer hashes than a
+    window keeps the smallest of them; NULL reads as empty, and an empty text
+    has one hash as well.
     """
 
-    # get() is NULL beyond the end, and both hash() and least() pass over NULLs.
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - gram, F.lit(0)))
+    # Four bytes for each character, so that a gram is found without reading the text before it.
+    def hashes(characters: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.floor(F.octet_length(characters) / 4).cast("int") - gram, F.lit(0)))
         return F.transform(
-            starts, lambda i: F.shiftleft(F.hash(*(F.get(words, i + k) for k in range(gram))).cast("long"), 32) + (F.lit(2**31 - 1) - i)
+            starts, lambda i: F.shiftleft(F.hash(F.substring(characters, i * 4 + 1, 4 * gram)).cast("long"), 32) + (F.lit(2**31 - 1) - i)
         )
 
+    # get() is NULL beyond the end, and least() passes over NULLs.
     def smallest(grams: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - window, F.lit(0)))
         return F.array_distinct(F.transform(starts, lambda i: F.least(*(F.get(grams, i + k) for k in range(window)))))
@@ -44,7 +47,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     for space in "\n\t\r":
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     # A single space splits without a regular expression.
-    return let(let(F.array_remove(F.split(spaced, " "), ""), hashes), smallest)
+    words = F.array_join(F.array_remove(F.split(spaced, " "), ""), " ")
+    return let(let(F.encode(words, "UTF-32"), hashes), smallest)
 
 
 def hashes_of(fingerprint: Column) -> Column:
@@ -52,7 +56,7 @@ def hashes_of(fingerprint: Column) -> Column:
 
 
 def positions_of(fingerprint: Column) -> Column:
-    """Word number, from 0, at which each selected gram starts."""
+    """Character number, from 0, at which each selected gram starts."""
     return F.transform(fingerprint, lambda x: F.lit(2**31 - 1) - x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
 
 

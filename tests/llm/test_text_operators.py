@@ -61,13 +61,14 @@ def test_conversations_read_back_as_they_went_in(spark):
 
 def test_winnowing_equals_a_plain_version(spark):
     rng = np.random.default_rng(1)
-    texts = [" ".join(rng.choice(list("abcd"), n)) for n in (0, 1, 4, 5, 12, 13, 60, 400)] + [None, "a  b\tc\nd e"]
+    texts = [" ".join(rng.choice(["a", "b", "cd", "é", "𝄞中"], n)) for n in (0, 1, 4, 5, 12, 13, 60, 400)] + [None, "a  b\tc\nd e"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     prints = fingerprints.fingerprint(F.col("text"))
     found = df.select("i", fingerprints.positions_of(prints).alias("at"), fingerprints.hashes_of(prints).alias("h")).collect()
-    grams = [[" ".join((t or "").split()[a : a + 5]) for a in range(max(1, len((t or "").split()) - 4))] for t in texts]
-    words = spark.createDataFrame([(g, g.split()) for g in {g for x in grams for g in x}], "g string, w array<string>")
-    hashed = {r[0]: r[1] for r in words.select("g", F.hash(*(F.get("w", i) for i in range(5)))).collect()}
+    plain = [" ".join((t or "").split()) for t in texts]
+    grams = [[t[a : a + 8] for a in range(max(1, len(t) - 7))] for t in plain]
+    coded = spark.createDataFrame([(g, bytearray(g.encode("utf-32-be"))) for g in {g for x in grams for g in x}], "g string, b binary")
+    hashed = {r[0]: r[1] for r in coded.select("g", F.hash("b")).collect()}
     for r in found:
         h = [hashed[g] for g in grams[r["i"]]]
         windows = [range(a, min(a + 8, len(h))) for a in range(max(1, len(h) - 7))]
@@ -75,6 +76,13 @@ def test_winnowing_equals_a_plain_version(spark):
         assert set(r["at"]) == picked and set(r["h"]) == {h[k] for k in picked}
 
 
+def test_short_and_unspaced_texts_are_like_their_edited_copies(spark):
+    # Made-up texts; each copy keeps three quarters.
+    pairs = [("The river runs past a town", "The river runs past other"), ("春天的河流从山上流下来经过一座古老的小城然后流向大海", "春天的河流从山上流下来经过一座古老的小城，再见了朋友")]
+    likeness = fingerprints.likeness(*(fingerprints.fingerprint(F.col(c)) for c in "ab"))
+    assert all(r[0] > 0 for r in spark.createDataFrame(pairs, "a string, b string").select(likeness).collect())
+
+
 def test_simhash_equals_a_plain_version():
     for text in ("", " \t", "One", "a b c", "A b c d e F g", "ä Ä x\x0by " * 50):
         words = text.encode().lower().split()
