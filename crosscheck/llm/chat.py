@@ -70,6 +70,10 @@ def ordered(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
 def format_conversations(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """One row per turn of the formatted conversations, in reading order by ``position``.
 
@@ -111,16 +115,18 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None) -> Data
                 position, tokens = position + 1, tokens + len(ids)
             yield b.assign(position=positions, token_start=starts)[["conv_id", "position", "token_start", "ids", "loss_start", "loss_end"]]
 
+    # Numbers travel as text, because pandas rounds large ones in a column with missing values.
     plain = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.col("turn").cast("long").alias("turn"),
+        F.col("conv_id").cast("long").cast("string").alias("conv_id"),
+        F.col("turn").cast("long").cast("string").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     encoded = plain.mapInPandas(
-        encode, "conv_id long, turn long, role string, text string, ids array<int>, loss_start int, loss_end int"
+        encode, "conv_id string, turn string, role string, text string, ids array<int>, loss_start int, loss_end int"
     )
-    return ordered(encoded, "turn", "role", "text").mapInPandas(place, FORMATTED)
+    by_turn = ordered(encoded.withColumn("turn", F.col("turn").cast("long")), "turn", "role", "text").drop("turn", "role", "text")
+    return numbered(by_turn.mapInPandas(place, FORMATTED.replace("conv_id long", "conv_id string")))
 
 
 def digest_conversations(formatted: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -143,7 +149,6 @@ def digest_conversations(formatted: DataFrame, tokenizer: str | None = None) ->
         for b in batches:
             done = []
             for key, ids, start, end in zip(b.conv_id, b["ids"], b.loss_start, b.loss_end):
-                key = None if pd.isna(key) else int(key)
                 if current is None or key != current[0]:
                     if current:
                         done.append(row())
@@ -156,15 +161,14 @@ def digest_conversations(formatted: DataFrame, tokenizer: str | None = None) ->
                 current[3] += len(trained)
                 current[4].update(trained.encode())
                 current[5] += len(shown)
-            yield frame(done)
+            yield pd.DataFrame(done, columns=columns)
         if current:
-            yield frame([row()])
+            yield pd.DataFrame([row()], columns=columns)
 
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-
-    def frame(rows):
-        return pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
-
-    return ordered(formatted, "position").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    as_text = formatted.withColumn("conv_id", F.col("conv_id").cast("string"))
+    return numbered(
+        ordered(as_text, "position").mapInPandas(
+            read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        )
     )

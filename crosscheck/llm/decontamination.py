@@ -111,9 +111,9 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFra
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    hit = contamination(docs, items, size).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(hit, same, "left_anti")
+    hit = contamination(docs, items, size).where("n_hit > 0").select("doc_id", "text_hash").alias("hit")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.xxhash64("docs.text") == F.col("hit.text_hash"))
+    return docs.alias("docs").join(hit, same, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

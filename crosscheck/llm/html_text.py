@@ -16,6 +16,7 @@ import html
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,15 @@ OTHER_NAMES = frozenset(
 PLACE_NAMES = frozenset(
     "area bar block bottom box buttons container content global header inner item items left links list main page primary right secondary section site slot top wrap wrapper".split()
 )
+#: Of these, an element keeps no text however much it holds.
+NEVER_ARTICLE = frozenset(
+    """ad ads advert advertisement adverts advertising comment comments consent cookie cookies disqus gdpr outbrain replies respond
+    sponsor sponsored taboola""".split()
+)
+#: Elements nest no deeper, as in browsers; further ones become siblings.
+DEEPEST = 512
+#: A group of blocks with this share of its text in links is a menu or a list of other pages.
+LINKED = 0.6
 #: An element with this share of the article element's text, or of a page without any, is not set apart for its class or id.
 MOST = 0.75
 #: A container is part of the article from this share of the best container's score on.
@@ -75,31 +85,55 @@ def is_other(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def is_named_other(name: str, attributes: str) -> bool:
-    """Whether a class or the id of an element says that it is not part of the article."""
+def other_words(name: str, attributes: str) -> set[str]:
+    """Words in a class or the id of an element that say that it is not part of the article."""
     if name in WHOLE or not attributes:
-        return False
+        return set()
     for key, *values in ATTRIBUTE.findall(attributes):
         if key.lower() in ("class", "id"):
             for whole in "".join(values).lower().split():
                 words = set(re.findall("[a-z]+", whole))
                 if not OTHER_NAMES.isdisjoint(words) and words <= OTHER_NAMES | PLACE_NAMES:
-                    return True
-    return False
+                    return words & OTHER_NAMES
+    return set()
+
+
+def pieces(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text before a tag, "/" of a closing tag, its name, its attributes), without comments and raw elements.
+
+    The last text has no tag. A "<" with no ">" anywhere after it is text.
+    """
+    at, end = 0, page.rfind(">") + 1
+    while at < end and (m := MARKUP.search(page, at, end)):
+        text, at = page[at : m.start()], m.end()
+        closing, name, attributes = m.group(1, 2, 3) if m.group(2) else m.group(4, 5, 6)
+        name = (name or "").lower()
+        if not name:
+            if m.group().startswith("<!--") and not m.group().endswith("-->"):
+                at = len(page)
+        elif name in RAW and not closing:
+            if not attributes.endswith("/"):
+                close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+                at = close.end() if close else len(page)
+            name = ""
+        yield text, closing or "", name, attributes or ""
+    yield page[at:].partition("<!--")[0], "", "", ""
 
 
-def text_nodes(page: str) -> list[tuple[str, tuple[int, ...], str | None]]:
-    """(path, numbers of its elements, text) per stretch of text outside the elements set apart; a None text is a block's edge.
+def text_nodes(page: str) -> list[tuple[str, tuple[int, ...], str | None, bool]]:
+    """(path, numbers of its elements, text, whether it is a link) per stretch of text outside the elements set apart; a None text is a block's edge.
 
     An element named as something else still counts as part of the article if all
-    article elements of the page are inside, or most text of the article element
-    around it or, on pages without any, of the page.
+    article elements of the page are inside, or if it holds most text of the
+    article element around it or, on pages without any, of the page. The latter
+    never holds for comments and adverts.
     """
-    nodes = list(all_nodes(page))
-    if not any(named for _, _, named, _ in nodes):
-        return [(path, trail, text) for path, trail, _, text in nodes]
+    never: set[int] = set()
+    nodes = list(all_nodes(page, never))
+    if not any(named for _, _, named, _, _ in nodes):
+        return [(path, trail, text, link) for path, trail, _, text, link in nodes]
     articles, within, length = {}, {}, defaultdict(int)
-    for path, trail, named, text in nodes:
+    for path, trail, named, text, _ in nodes:
         if not text or not text.strip():
             continue
         outermost = next((number for part, number in zip(path.split("/")[1:], trail) if part in ("article", "main")), None)
@@ -111,34 +145,27 @@ def text_nodes(page: str) -> list[tuple[str, tuple[int, ...], str | None]]:
         for element in {0, outermost or 0, *named}:
             length[element] += len(text.strip())
     wrappers = set.intersection(*articles.values()) if articles else set()
-    wrappers |= {e for e, around in within.items() if (around or not articles) and length[e] >= MOST * length[around]}
-    return [(path, trail, text) for path, trail, named, text in nodes if wrappers.issuperset(named)]
+    wrappers |= {e for e, around in within.items() if e not in never and (around or not articles) and length[e] >= MOST * length[around]}
+    return [(path, trail, text, link) for path, trail, named, text, link in nodes if wrappers.issuperset(named)]
 
 
-def all_nodes(page: str):
-    """(path, numbers of its elements, those named as something else, text) per stretch of text outside navigation, forms, hidden elements and the like."""
+def all_nodes(page: str, never: set[int]):
+    """Like text_nodes, with the numbers of the elements named as something else; those that ``never`` count are added to it."""
     stack: list[tuple[str, str, bool, tuple, tuple]] = []  # element, path, set apart, numbers, those named as something else
-    at = number = 0
-    while True:
-        m = MARKUP.search(page, at)
+    number = 0
+    link = False
+    for text, closing, name, attributes in pieces(page):
         path, other, trail, named = stack[-1][1:] if stack else ("", False, (), ())
-        if not other and (text := page[at : m.start() if m else len(page)]):
-            yield path, trail, named, html.unescape(text)
-        if not m:
-            return
-        at = m.end()
-        closing, name, attributes = m.group(1, 2, 3) if m.group(2) else m.group(4, 5, 6)
+        if text and not other:
+            yield path, trail, named, html.unescape(text), link
         if not name:
             continue
-        name = name.lower()
-        if name in RAW and not closing:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            continue
-        if name in INLINE and (closing or not (is_other(name, attributes, True) or is_named_other(name, attributes))) and not any(e[0] == name for e in stack):
+        if name == "a":
+            link = not closing
+        words = set() if closing else other_words(name, attributes)
+        if name in INLINE and (closing or not (is_other(name, attributes, True) or words)) and not any(e[0] == name for e in stack):
             continue
-        yield path, trail, named, None
+        yield path, trail, named, None, False
         if name in VOID:
             continue
         if closing:
@@ -147,17 +174,41 @@ def all_nodes(page: str):
                     del stack[i:]
                     break
             continue
-        if stack and (stack[-1][0] == "p" and name not in INLINE or stack[-1][0] == name and name in CLOSES_SAME):
+        if stack and (stack[-1][0] == "p" and name not in INLINE or stack[-1][0] == name and name in CLOSES_SAME or len(stack) == DEEPEST):
             stack.pop()
         path, other, trail, named = stack[-1][1:] if stack else ("", False, (), ())
         in_article = any(e[0] in ("article", "main") for e in stack)
         other = other or is_other(name, attributes, in_article)
         number += 1
-        if is_named_other(name, attributes):
+        if words:
             named = (*named, number)
+        if not NEVER_ARTICLE.isdisjoint(words):
+            never.add(number)
         stack.append((name, f"{path}/{name}", other, (*trail, number), named))
 
 
+def without_link_lists(nodes: list[tuple[str, tuple[int, ...], str | None, bool]]) -> list[tuple[str, tuple[int, ...], str | None]]:
+    """Leave out groups of blocks that consist of links and have no sentences.
+
+    A group is what stands directly in one element or in the paragraphs, items
+    and headings below it. Text that has no links at all is never left out.
+    """
+    groups = []
+    length, linked, marks = defaultdict(int), defaultdict(int), defaultdict(int)
+    for path, trail, text, link in nodes:
+        parts, depth = path.split("/")[1:], len(trail)
+        while depth and parts[depth - 1] in LEAVES and parts[depth - 1] not in HEADINGS:
+            depth -= 1
+        group = trail[:depth]
+        groups.append(group)
+        if text and (size := len(text.strip())):
+            length[group] += size
+            linked[group] += size * link
+            marks[group] += len(PUNCTUATION.findall(text))
+    lists = {g for g in length if linked[g] >= LINKED * length[g] and marks[g] * 40 < length[g]}
+    return [(path, trail, None if group in lists else text) for (path, trail, text, _), group in zip(nodes, groups)]
+
+
 def container(path: str) -> str:
     """The article or main element around a path, or else the path without its paragraph-like end."""
     parts = path.split("/")
@@ -171,7 +222,7 @@ def container(path: str) -> str:
 
 def main_text(page: str) -> str:
     """Text of the article, with one space for any white space and between blocks; empty if there is none."""
-    nodes = text_nodes(page)
+    nodes = without_link_lists(text_nodes(page))
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, _, text in nodes:
         if text and (size := len(text.strip())):

@@ -60,7 +60,7 @@ class WordIds(dict):
             else:
                 shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
                 ids = self.pack([t.id for t in self.merge(shown)])
-        elif len(word) > 1 and word[-1] in ".,;:!?" and word[:-1].isalpha():
+        elif len(word) > 1 and word[-1] in ".,;:!?" and unicodedata.normalize("NFC", word[:-1]).lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)

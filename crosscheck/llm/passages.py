@@ -149,16 +149,18 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     earliest = digests.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     earliest = materialize(earliest.where("first < last").select("h1", "h2", "first"), "repeated-passages")
     again = digests.join(earliest, ["h1", "h2"]).where("doc_id > first")
-    again = again.groupBy("doc_id").agg(F.collect_set("at").alias("_again")).withColumnRenamed("doc_id", "_id")
+    again = again.groupBy("doc_id").agg(F.collect_set("at").alias("places")).alias("again")
 
     @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
     def cleaned(texts: pd.Series, again: pd.Series) -> pd.DataFrame:
         done = [(None, []) if t is None else cut_out(t, [] if a is None else list(a), min_words) for t, a in zip(texts, again)]
         return pd.DataFrame(done, columns=["text", "removed"])
 
-    joined = docs.join(again, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", cleaned("text", "_again"))
-    others = [F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed"]
-    return joined.select(*others, F.col("_clean.removed").alias("removed"))
+    joined = docs.alias("docs").join(again, F.col("docs.doc_id") == F.col("again.doc_id"), "left")
+    # As structs, so that no column of the documents can clash with an added one.
+    done = joined.select(F.struct("docs.*").alias("doc"), cleaned("docs.text", "again.places").alias("clean"))
+    columns = [F.col("clean.text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns if c != "removed"]
+    return done.select(*columns, F.col("clean.removed").alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,12 +17,11 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<(script|style|template|noscript|head)\b[^>]*>.*?</\1\s*>|<!--.*?-->|<![^>]*>", re.S | re.I)
-INLINE = re.compile(r"</?(?:a|abbr|b|bdi|big|cite|code|em|font|i|kbd|mark|q|s|small|span|strong|sub|sup|time|tt|u|var|wbr)(?:\s[^>]*)?>", re.I)
-TAG = re.compile(r"</?[a-zA-Z][^>]*>")
+from crosscheck.llm.html_text import INLINE, pieces
+
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
@@ -60,7 +59,14 @@ def decode(payload: bytes, content_type: str) -> str:
 
 def plain_text(page: str) -> str:
     """All visible text of a page, a line per block."""
-    text = html.unescape(TAG.sub("\n", INLINE.sub("", HIDDEN.sub("\n", page))))
+    lines, in_head = [], False
+    for text, closing, name, _ in pieces(page):
+        lines.append("" if in_head else text)
+        if name == "head" or name == "body":
+            in_head = name == "head" and not closing
+        if name not in INLINE:
+            lines.append("\n")
+    text = html.unescape("".join(lines))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
@@ -114,18 +120,18 @@ def derive_records(responses: DataFrame, key: str | None = None) -> DataFrame:
     keys = [key] if key else []
     kept = "".join(f"`{key}` {dict(responses.dtypes)[key]}, " for key in keys)
 
-    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [*keys, *(field.split()[0] for field in RECORD.split(", "))]
-        for b in batches:
-            own = b[key] if key else [None] * len(b)
-            rows = [
-                (*([k] if key else []), *record)
-                for k, headers, block in zip(own, b.headers, b.block)
-                for record in derive(dict(headers or {}), bytes(block or b""))
-            ]
-            yield pd.DataFrame(rows, columns=names)
-
-    return responses.select(*keys, "headers", "block").mapInPandas(convert, kept + RECORD)
+        kinds = [pa.map_(pa.string(), pa.string()) if name == "headers" else pa.string() for name in names[len(keys) :]]
+        for batch in batches:
+            *own, headers, blocks = batch.columns
+            made = [derive(dict(h or ()), b or b"") for h, b in zip(headers.to_pylist(), blocks.to_pylist())]
+            rows = [i for i, records in enumerate(made) for _ in records]
+            columns = list(zip(*(record for records in made for record in records))) or [()] * len(kinds)
+            records = [pa.array([list(v.items()) for v in c] if pa.types.is_map(k) else c, k) for c, k in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows, pa.int64())) for c in own), *records], names)
+
+    return responses.select(*keys, "headers", "block").mapInArrow(convert, kept + RECORD)
 
 
 def serialize(headers: dict[str, str], content: str) -> bytes:
