@@ -112,12 +112,12 @@ def _numbered_lines(spark: SparkSession, path: str | list[str]) -> tuple[DataFra
     """
     # The lines are written once with their numbers: a second scan could split the files elsewhere.
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             "*",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
-        ),
+        ).withColumn("value", F.regexp_replace("value", r"\r\z", "")),
         "csv-lines",
     )
     blocks = lines.groupBy("_file", "_block").agg(

@@ -27,3 +27,11 @@ def test_records_follow_each_header(spark):
         ("b", 2): ("9", None, "4.25"),
         ("b", 3): ("10", None, None),
     }
+
+
+def test_carriage_return_inside_a_line_stays_in_its_field(spark):
+    folder = tempfile.mkdtemp(prefix="csv-returns-")
+    # Made up for the test: a return within a field, and one that ends a line.
+    _write(folder, "a", "id,name\n1,a\rb\n2,c\r\n")
+    rows = read_csv_records(spark, folder).select("line_no", "id", "name").collect()
+    assert sorted(map(tuple, rows)) == [(2, "1", "a\rb"), (3, "2", "c")]
