@@ -133,6 +133,11 @@ class Rule:
             return F.coalesce(~F.expr(self._sql_condition()), F.lit(False))
         raise RuleError(f"{t} is not a row-level rule")
 
+    def value_key(self) -> Column:
+        """The value of the rule's column as text, in which NULL is a value like any other."""
+        c = F.col(quote_identifier(self.column))
+        return F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), c.cast("string")))
+
     def aggregate(self, df: DataFrame) -> Column:
         """Aggregate column counting the violations of this rule."""
         if self.rule_type == "unique":

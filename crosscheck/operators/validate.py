@@ -139,15 +139,20 @@ def _counts(df: DataFrame, rules: Sequence[Rule], indices: Sequence[int]) -> tup
     return total, counts, errors
 
 
-def running_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """The rules that run on every row of ``df``.
+def failing_rules(df: DataFrame, rules: Sequence[Rule]) -> dict[int, str]:
+    """Errors, by place in ``rules``, of the row-level rules that fail on a value of ``df``.
 
     Custom conditions and bounds or patterns on other types can pass analysis
     and fail on a value, so these are tried in one scan of their columns.
     """
+    risky = [i for i, r in enumerate(rules) if r.rule_type not in ("not_null", "unique")]
+    return _counts(df, rules, risky)[2] if risky else {}
+
+
+def running_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that run on every row of ``df``."""
     ok, _ = usable_rules(df, rules)
-    risky = [i for i, r in enumerate(ok) if r.rule_type not in ("not_null", "unique")]
-    failing = _counts(df, ok, risky)[2] if risky else {}
+    failing = failing_rules(df, ok)
     return [r for i, r in enumerate(ok) if i not in failing]
 
 

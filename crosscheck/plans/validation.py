@@ -7,6 +7,7 @@ Rules come from the ``quality_rules`` table; each rule runs on the table its
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from crosscheck.functions.rules import Rule, rules_from_rows
 from crosscheck.operators import reports
+from crosscheck.operators.incremental import IncrementalValidation
 from crosscheck.operators.lineage import AuditLog
 from crosscheck.operators.profile import null_profile
 from crosscheck.operators.validate import validate, validate_all, validate_groups, violating_rows
@@ -207,6 +209,28 @@ def validation_violating_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("dataset", "rule_name", "row_rank", "row_id", "reference_number", "value")
 
 
+def validate_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement rules per arrival day, with running totals kept between runs.
+
+    Each run takes in the days after the last one taken in, so run it when a day
+    is complete. The state lies below the shared folder, apart for every landing
+    folder, and only the new days' rows are read.
+    """
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    rules = [r for r in load_rules(spark, folder) if r.dataset == STATEMENT]
+    state = IncrementalValidation(spark, rules, job_path(spark, "incremental", STATEMENT, digest), F.to_date("received_at"))
+    rows = statement(spark, folder)
+    last = state.taken().agg(F.max("last_day")).first()[0]
+    if last is not None:
+        rows = rows.where(F.col("received_at") >= F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+    newest = rows.agg(F.max(F.to_date("received_at"))).first()[0]
+    if newest is not None:
+        state.take_in(rows, f"up to {newest}")
+    return state.results().withColumnRenamed("day", "arrival_date").select(
+        "arrival_date", "rule_id", "rule_name", "day_rows", "day_violations", "total_rows", "total_violations", "passed", "error"
+    )
+
+
 def validate_per_upload(spark: SparkSession, folder: str) -> DataFrame:
     """The statement rules applied to the rows of every upload separately."""
     rules = [r for r in load_rules(spark, folder) if r.dataset == STATEMENT]

@@ -23,18 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosscheck.functions.rules import Rule, quote_identifier
+from crosscheck.functions.rules import Rule
 from crosscheck.operators.validate import RESULT_SCHEMA, usable_rules
 from crosscheck.streaming.common import is_folder, read_batches, write_batch
 
 _NEW_VALUES = T.StructType([T.StructField("rule_index", T.IntegerType()), T.StructField("new_values", T.LongType())])
 
 
-def _value_key(rule: Rule):
-    c = F.col(quote_identifier(rule.column))
-    return F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), c.cast("string")))
-
-
 def start_validation(stream: DataFrame, rules: Sequence[Rule], out_folder: str, available_now: bool = True):
     """Start the queries for ``rules`` over ``stream``; returns them and the rules in error."""
     ok, errors = usable_rules(stream, rules)
@@ -59,7 +54,7 @@ def start_validation(stream: DataFrame, rules: Sequence[Rule], out_folder: str,
     if unique_rules:
         pairs = stream.select(
             F.explode(
-                F.array(*[F.struct(F.lit(i).alias("rule_index"), _value_key(r).alias("value_key")) for i, r in unique_rules])
+                F.array(*[F.struct(F.lit(i).alias("rule_index"), r.value_key().alias("value_key")) for i, r in unique_rules])
             ).alias("p")
         ).select("p.rule_index", "p.value_key")
         first_seen = pairs.dropDuplicates(["rule_index", "value_key"])

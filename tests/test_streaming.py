@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crosscheck.operators.derive import net_amount
 from crosscheck.operators.reconcile import reconcile
 from crosscheck.operators.validate import validate
+from crosscheck.plans import streams
 from crosscheck.plans.validation import load_rules
 from crosscheck.sources import uploads as raw
 from crosscheck.sources.tables import BANK_STATEMENT, LEDGER_ENTRIES, UPLOAD_LINES, read_table
@@ -96,3 +97,21 @@ def test_streams_over_an_empty_landing_folder(spark):
     assert summary["total_records_source1"] == 0 and summary["match_rate"] == 0.0
     rules = validate_stream(spark, left, [], os.path.join(work, "val"), "bank_statement")
     assert rules.count() == 0
+
+
+def test_changed_rules_are_counted_over_everything_seen(spark, sf001, monkeypatch):
+    rules = [r for r in load_rules(spark, sf001) if r.dataset == "bank_statement"]
+    bank = read_table(spark, sf001, "bank_statement")
+    cols = ["rule_id", "violations", "passed", "total_rows"]
+    for chosen in (rules[:3], rules, rules[::-1][:4]):
+        monkeypatch.setattr(streams, "load_rules", lambda *_: chosen)
+        got = streams.stream_validate_statement(spark, sf001).select(cols).collect()
+        assert sorted(got) == sorted(validate(bank, chosen).select(cols).collect())
+
+
+def test_changed_comparisons_are_counted_over_everything_seen(spark, sf001, monkeypatch):
+    bank, gl = read_table(spark, sf001, "bank_statement"), net_amount(read_table(spark, sf001, "ledger_entries"))
+    for specs in (SPECS[:1], SPECS):
+        monkeypatch.setattr(streams, "suite_specs", lambda *_: specs)
+        got = streams.stream_reconcile_statement(spark, sf001).collect()
+        assert got == reconcile(bank, gl, ["reference_number"], specs).summary().collect()
