@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from crosscheck.plans import audit, consistency, delivery, derivation, ingestion, profiling, proposals, reconciliation
+from crosscheck.plans import audit, consistency, delivery, derivation, ingestion, open_items, profiling, proposals, reconciliation
 
 from .oracle import assert_same, duck
 
-MODULES = (reconciliation, proposals, derivation, audit, profiling, ingestion, delivery, consistency)
+MODULES = (reconciliation, proposals, derivation, audit, profiling, ingestion, delivery, consistency, open_items)
 CASES = sorted((name, case) for m in MODULES for name, case in getattr(m, "REFERENCE_SQL", {}).items())
 
 
