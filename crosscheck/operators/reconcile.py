@@ -10,7 +10,8 @@ derives everything from it:
 * ``matched``, ``missing_left``, ``missing_right``, ``discrepancies``: filters of
   ``rows``. Filtering on the side markers lets Catalyst turn the full outer join
   into an inner, right outer or left outer join.
-* ``summary()``: the one-row metrics, counted over a join of grouped rows.
+* ``summary()``: the one-row metrics, counted over grouped rows; keys with very
+  many different values are compared block by block.
 
 Keys use plain equality: NULL keys never match, and repeated keys multiply.
 NULL-key rows are spread over the join's partitions by a salt that takes part in
@@ -26,6 +27,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,9 @@ _LEFT_MARK = "_left_present"
 _RIGHT_MARK = "_right_present"
 _SALT = "_join_salt"
 _COUNT = "_equal_rows"
+_BLOCKS = ("_left_block", "_right_block")
+# Different values of one key and side that a task compares with as many of the other side.
+BLOCK_ROWS = 2_000
 # Joined pairs that weigh as much in a task as one row held for the join.
 PAIRS_PER_ROW = 100
 
@@ -162,43 +168,80 @@ class Reconciliation:
             self._side_value(check.right_column, self.right_prefix, _RIGHT_MARK),
         )
 
+    def disagrees(self, check: Check) -> Column:
+        """Whether a matched pair fails ``check``."""
+        a, b = self.check_columns(check)
+        types = self.left.schema[check.left_column].dataType, self.right.schema[check.right_column].dataType
+        return disagreement(a, b, *types, check.comparison.mode, check.comparison.tolerance, self.null_is_mismatch)
+
     def _side_value(self, column: str, prefix: str, mark: str) -> Column:
         if column in self.keys:
             # A key compared with itself: the side's own value, NULL when absent.
             return F.when(F.col(mark), quoted(column))
         return quoted(prefix + column)
 
-    def counts(self) -> DataFrame:
+    def counts(self, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """Counts of the joined rows: matched, missing, discrepant.
 
-        Rows with equal keys and compared values are grouped on each side
-        before the join and their numbers multiplied after it, so repeated
-        rows are never paired one by one.
+        Rows with equal keys and compared values are grouped on each side and
+        their numbers multiplied, so repeated rows are never paired one by one.
+        Matched and missing rows need only the numbers per key. Discrepancies
+        need the pairs of different values; see ``_blocks`` for how a key with
+        more than ``block_rows`` of them on a side is spread over tasks.
         """
         lcols = dict.fromkeys([*self.keys, *(c.left_column for c in self.checks)])
         rcols = dict.fromkeys([*self.keys, *(c.right_column for c in self.checks)])
-        grouped = [
+        left, right = (
             side.groupBy(*map(quoted, cols)).agg(F.count(F.lit(1)).cast("long").alias(_COUNT))
             for side, cols in ((self.left, lcols), (self.right, rcols))
-        ]
-        comparisons = [replace(c.comparison, left=c.left_column, right=c.right_column) for c in self.checks]
-        rec = reconcile(
-            *grouped, self.keys, comparisons, self.left_prefix, self.right_prefix, null_is_mismatch=self.null_is_mismatch
         )
-        l, r = quoted(rec.left_column(_COUNT)), quoted(rec.right_column(_COUNT))
-        both = F.col(_LEFT_MARK) & F.col(_RIGHT_MARK)
+        per_key = self._per_key(left, right)
+        l, r = F.col("left_rows"), F.col("right_rows")
 
-        def total(condition: Column, rows: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).cast("long")
+        def total(rows: Column) -> Column:
+            return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
 
-        return rec.rows.agg(
-            total(both, l * r).alias("matched_records"),
-            total(F.col(_LEFT_MARK).isNull(), r).alias("missing_in_source1"),
-            total(F.col(_RIGHT_MARK).isNull(), l).alias("missing_in_source2"),
-            total(both & (F.col("status") == DISCREPANT), l * r).alias("discrepancies"),
+        out = per_key.agg(
+            total(l * r).alias("matched_records"),
+            total(F.when(l.isNull(), r)).alias("missing_in_source1"),
+            total(F.when(r.isNull(), l)).alias("missing_in_source2"),
         )
+        if not self.checks:
+            return out.withColumn("discrepancies", F.lit(0).cast("long"))
+        large = per_key.where(l.isNotNull() & r.isNotNull() & (F.greatest("left_values", "right_values") > block_rows))
+        large = materialize(
+            large.select(
+                *[F.col(f"key{i}") for i in range(len(self.keys))],
+                F.ceil(F.col("left_values") / block_rows).alias("left_blocks"),
+                F.ceil(F.col("right_values") / block_rows).alias("right_blocks"),
+            ),
+            "large-keys",
+        )
+        rec = reconcile(
+            _blocks(left, self.keys, large, "left_blocks", "right_blocks", _BLOCKS),
+            _blocks(right, self.keys, large, "right_blocks", "left_blocks", _BLOCKS[::-1]),
+            [*self.keys, *_BLOCKS],
+            [replace(c.comparison, left=c.left_column, right=c.right_column) for c in self.checks],
+            self.left_prefix,
+            self.right_prefix,
+            null_is_mismatch=self.null_is_mismatch,
+        )
+        pairs = quoted(rec.left_column(_COUNT)) * quoted(rec.right_column(_COUNT))
+        fails = reduce(or_, [F.coalesce(rec.disagrees(check), F.lit(False)) for check in rec.checks])
+        failing = rec.rows.where(F.col(_LEFT_MARK) & F.col(_RIGHT_MARK) & fails)
+        return out.withColumn("discrepancies", failing.agg(total(pairs)).scalar())
+
+    def _per_key(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Rows and different compared values per key on each side, from grouped rows; NULL where a side lacks the key."""
+        sides = [
+            grouped.groupBy(*[quoted(k).alias(f"key{i}") for i, k in enumerate(self.keys)]).agg(
+                F.sum(_COUNT).alias(f"{name}_rows"), F.count(F.lit(1)).alias(f"{name}_values")
+            )
+            for name, grouped in (("left", left), ("right", right))
+        ]
+        return sides[0].join(sides[1], [f"key{i}" for i in range(len(self.keys))], "full_outer")
 
-    def summary(self) -> DataFrame:
+    def summary(self, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """One row: the six counts and ``match_rate``.
 
         Input totals are counted on the inputs, since repeated keys make the
@@ -206,7 +249,7 @@ class Reconciliation:
         """
         total1 = self.left.agg(F.count(F.lit(1)).cast("long")).scalar()
         total2 = self.right.agg(F.count(F.lit(1)).cast("long")).scalar()
-        out = self.counts().select(
+        out = self.counts(block_rows).select(
             total1.alias("total_records_source1"), total2.alias("total_records_source2"), "*"
         )
         denominator = F.col("total_records_source1") + F.col("missing_in_source1")
@@ -224,6 +267,29 @@ class Reconciliation:
         )
 
 
+def _blocks(grouped: DataFrame, keys: Sequence[str], large: DataFrame, own: str, other: str, names: Sequence[str]) -> DataFrame:
+    """Cut the rows of large keys into blocks, so that many tasks can pair them.
+
+    With the left rows of a key in ``m`` blocks and the right rows in ``n``, each
+    left row is copied to all ``n`` right blocks and each right row to all ``m``
+    left ones. Joined on both block numbers, every pair then meets exactly once,
+    in one of ``m * n`` groups of bounded size. Rows are unique here, so a hash of
+    their values picks the block, the same one if a task is repeated. Rows with a
+    NULL key pair with nothing and are left out.
+    """
+    present = grouped
+    for k in keys:
+        present = present.where(quoted(k).isNotNull())
+    condition = [present[f"`{k}`"] == large[f"key{i}"] for i, k in enumerate(keys)]
+    hashed = F.xxhash64(*[quoted(c) for c in grouped.columns])
+    mine, theirs = F.coalesce(F.col(own), F.lit(1)), F.coalesce(F.col(other), F.lit(1))
+    return present.join(large, condition, "left").select(
+        *[quoted(c) for c in grouped.columns],
+        F.pmod(hashed, mine).alias(names[0]),
+        F.explode(F.sequence(F.lit(0).cast("long"), theirs - 1)).alias(names[1]),
+    )
+
+
 def _bucket_counts(keys, default: int) -> dict:
     """``{key: buckets}`` from a mapping, or from a list of keys with ``default`` buckets each."""
     if not keys:
@@ -351,20 +417,7 @@ def reconcile(
         right_columns=list(right.columns),
         null_is_mismatch=null_is_mismatch,
     )
-    ltypes = {f.name: f.dataType for f in left.schema.fields}
-    rtypes = {f.name: f.dataType for f in right.schema.fields}
-    flags = []
-    for check in checks:
-        a, b = rec.check_columns(check)
-        comp = check.comparison
-        flags.append(
-            F.when(
-                disagreement(
-                    a, b, ltypes[check.left_column], rtypes[check.right_column], comp.mode, comp.tolerance, null_is_mismatch
-                ),
-                F.lit(check.spec),
-            )
-        )
+    flags = [F.when(rec.disagrees(check), F.lit(check.spec)) for check in checks]
     matched = F.col(_LEFT_MARK) & F.col(_RIGHT_MARK)
     if flags:
         failed = F.when(matched, F.filter(F.array(*flags), lambda x: x.isNotNull())).otherwise(

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from crosscheck.functions.compare import Comparison, ComparisonError, disagreement
 from crosscheck.operators.reconcile import (
+    BLOCK_ROWS,
     DISCREPANT,
     MATCHED,
     MISSING_LEFT,
@@ -136,33 +137,36 @@ def reconcile_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
     return rec.discrepancies.select(*PAIR_COLUMNS, "bank_amount", "gl_net_amount", "failed_checks")
 
 
+def _to_count(spark: SparkSession, folder: str, specs: list[str]) -> Reconciliation:
+    """The statement-to-ledger reconciliation for jobs that only count; counting splits large keys itself."""
+    return reconcile(statement(spark, folder), ledger_with_net(spark, folder), [KEY], specs, LEFT_PREFIX, RIGHT_PREFIX)
+
+
 def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row summary of the default reconciliation."""
-    return classified(spark, folder).summary()
+    return _to_count(spark, folder, suite_specs(spark, folder)).summary()
 
 
 def reconcile_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The default summary with every key above an even share of a join task split over buckets.
+    """The default summary with every key above an even share of a join task compared block by block.
 
-    A key is split when it holds more than a quarter of an even share of the
-    statement rows per shuffle partition; the side holding more of it is
-    spread over buckets and the other side copied to each. The counts equal
+    A block holds at most a quarter of an even share of the statement rows per
+    shuffle partition, and never more than the usual block. The counts equal
     the plain reconciliation's.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    total = statement(spark, folder).count()
-    rec = statement_to_ledger(spark, folder, hot_key_rows=max(2, total // (4 * partitions)), suite=DEFAULT_SUITE)
-    return rec.summary()
+    share = statement(spark, folder).count() // (4 * partitions)
+    return _to_count(spark, folder, suite_specs(spark, folder)).summary(min(BLOCK_ROWS, max(2, share)))
 
 
 def reconcile_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of matched and missing rows."""
-    return distribution(statement_to_ledger(spark, folder).counts())
+    return distribution(_to_count(spark, folder, []).counts())
 
 
 def reconcile_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the match rate reaches the match threshold."""
-    summary = classified(spark, folder).summary()
+    summary = _to_count(spark, folder, []).summary()
     return threshold_gate(summary, "match_rate", MATCH_THRESHOLD).select("match_rate", "threshold", "gate_passed")
 
 
@@ -191,9 +195,7 @@ def reconcile_common_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Summary comparing every shared non-key column exactly."""
     left, right = statement(spark, folder), ledger(spark, folder)
     specs = [Comparison(c, c, label=c) for c in common_columns(left, right, [KEY])]
-    split_left, split_right = detect_hot_keys(left, right, KEY, HOT_KEY_ROWS)
-    rec = reconcile(left, right, [KEY], specs, LEFT_PREFIX, RIGHT_PREFIX, hot_keys=split_left, hot_right_keys=split_right)
-    return rec.summary()
+    return reconcile(left, right, [KEY], specs, LEFT_PREFIX, RIGHT_PREFIX).summary()
 
 
 def key_counts(spark: SparkSession, folder: str) -> DataFrame:

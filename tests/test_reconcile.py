@@ -187,3 +187,30 @@ def test_bucket_counts_follow_key_sizes(spark):
     salted = reconcile(left, right, ["k"], ["a"], hot_keys=split_left, hot_right_keys=split_right)
     assert plain.summary().collect() == salted.summary().collect()
     assert salted.matched.count() == 9 + 1 + 4
+
+
+def test_large_keys_are_compared_in_blocks(spark):
+    """Made-up keys: "hot" has 20,000 different amounts on each side, half of them equal to one on the other side."""
+    left = spark.range(20_000).selectExpr("'hot' k", "'x' c", "id a").unionByName(
+        spark.createDataFrame([("one", "x", 1), ("one", "x", 1), (None, "x", 5), ("left", None, 1)], "k string, c string, a long")
+    )
+    right = spark.range(10_000, 30_000).selectExpr("'hot' k", "'x' c", "id a").unionByName(
+        spark.createDataFrame([("one", "x", 2), (None, "x", 5)], "k string, c string, a long")
+    )
+    summary = reconcile(left, right, ["k", "c"], ["a"]).summary()
+    (row,) = summary.collect()
+    assert row["matched_records"] == 20_000**2 + 2 and row["discrepancies"] == 20_000**2 - 10_000 + 2
+    assert (row["missing_in_source1"], row["missing_in_source2"]) == (1, 2)
+
+
+def test_every_pair_of_blocks_meets_once(spark):
+    from crosscheck.operators.reconcile import _BLOCKS, _blocks
+
+    rows = spark.range(1000).selectExpr("'hot' k", "id v")
+    large = spark.createDataFrame([("hot", 10, 5)], "key0 string, left_blocks long, right_blocks long")
+    left = _blocks(rows, ["k"], large, "left_blocks", "right_blocks", _BLOCKS)
+    right = _blocks(rows, ["k"], large, "right_blocks", "left_blocks", _BLOCKS[::-1]).withColumnRenamed("v", "w")
+    sizes = left.groupBy(*_BLOCKS).count().collect()
+    assert len(sizes) == 50 and max(r["count"] for r in sizes) < 200
+    pairs = left.join(right, ["k", *_BLOCKS]).select("v", "w")
+    assert pairs.count() == pairs.distinct().count() == 1000**2
