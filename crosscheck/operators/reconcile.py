@@ -217,10 +217,15 @@ class Reconciliation:
             ),
             "large-keys",
         )
+        keys = self.keys
+        if large.head(1):
+            left = _blocks(left, keys, large, "left_blocks", "right_blocks", _BLOCKS)
+            right = _blocks(right, keys, large, "right_blocks", "left_blocks", _BLOCKS[::-1])
+            keys = [*keys, *_BLOCKS]
         rec = reconcile(
-            _blocks(left, self.keys, large, "left_blocks", "right_blocks", _BLOCKS),
-            _blocks(right, self.keys, large, "right_blocks", "left_blocks", _BLOCKS[::-1]),
-            [*self.keys, *_BLOCKS],
+            left,
+            right,
+            keys,
             [replace(c.comparison, left=c.left_column, right=c.right_column) for c in self.checks],
             self.left_prefix,
             self.right_prefix,
