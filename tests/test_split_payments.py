@@ -8,7 +8,9 @@ from itertools import combinations
 
 import pytest
 
+from crosscheck.operators import subset_sums
 from crosscheck.plans.split_payments import split_payments
+from crosscheck.workspace import materialize
 
 MONEY = "decimal(18,2)"
 
@@ -34,3 +36,35 @@ def test_equals_trying_every_combination(spark, largest):
     got = Counter((*r[:5], tuple(r[5]), tuple(r[6])) for r in split_payments(statement, booked, largest).collect())
     assert want and got == want
     assert split_payments(statement.limit(0), booked, largest).count() == 0
+
+
+def test_lines_are_never_joined_to_one_another(spark, monkeypatch):
+    """All pairs of a large day's lines would fill the disk; only the sets found may leave their task."""
+    written = {}
+
+    def write(df, name):
+        written[name] = df
+        return materialize(df, name)
+
+    monkeypatch.setattr(subset_sums, "materialize", write)
+    rng = random.Random(7)
+    # Made-up amounts, far apart, so that hardly any other set has the same total.
+    amounts = [rng.randrange(10**9, 10**12) for _ in range(600)]
+    lines = spark.createDataFrame([("a", i, Decimal(x) / 100) for i, x in enumerate(amounts)], f"account string, id int, amount {MONEY}")
+    wanted = spark.createDataFrame([("a", Decimal(amounts[5] + amounts[70] + amounts[300]) / 100), ("a", Decimal(10**35))], "account string, total decimal(38,2)")
+    found = subset_sums.sets_with_total(lines, wanted, ["account"]).collect()
+    assert [{line["id"] for line in row["lines"]} for row in found] == [{5, 70, 300}]
+    plan = written["line-sets"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1, "only the totals are joined to the groups"
+
+
+def test_large_groups_are_shared_among_tasks(spark):
+    # Made-up lines, many of them equal.
+    lines = spark.createDataFrame([("a", i, Decimal(i % 7 - 2)) for i in range(40)], f"account string, id int, amount {MONEY}")
+    wanted = spark.createDataFrame([("a", Decimal(3)), ("a", Decimal(-4))], f"account string, total {MONEY}")
+    for largest in (2, 3, 4):
+        got, shared = (
+            Counter((r["total"], frozenset(x["id"] for x in r["lines"])) for r in subset_sums.sets_with_total(lines, wanted, ["account"], largest, n).collect())
+            for n in (10**9, 100)
+        )
+        assert got == shared and set(got.values()) == {1}
