@@ -48,7 +48,10 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
         materialize(side.where("text IS NOT NULL").select(F.monotonically_increasing_id().alias("row"), "text"), "near-texts")
         for side in (left, right)
     )
-    met = _listed(left, "left_row", "longer right", "longer left").join(_listed(right, "right_row", "longer left", "longer right"), "hash")
+    # A text has two hashes for each of its characters, which Spark does not foresee: unless told
+    # to sort both sides, it may take the hashes for small and gather them all in the driver.
+    listed = _listed(right, "right_row", "longer left", "longer right").hint("merge")
+    met = _listed(left, "left_row", "longer right", "longer left").join(listed, "hash")
     pairs = met.select("left_row", "right_row").distinct()
     pairs = pairs.join(left.select(F.col("row").alias("left_row"), F.col("text").alias("left_text")), "left_row")
     pairs = pairs.join(right.select(F.col("row").alias("right_row"), F.col("text").alias("right_text")), "right_row")

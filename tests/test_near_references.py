@@ -31,3 +31,10 @@ def test_only_references_left_over(spark):
     got = {tuple(r) for r in near_references(bank, books).collect()}
     assert got == {("A1", "A10", 2, 1, False), ("A1", "A11", 2, 1, False), ("INV-77", "INV-7", 1, 2, True)}
     assert near_references(bank.limit(0), books).count() == 0
+
+
+def test_hashes_are_not_gathered_in_the_driver(spark):
+    """The hashes are many times the texts, so they are sorted and joined by the executors, however short the texts."""
+    sides = [spark.createDataFrame([(t,)], "text string") for t in ("R1", "R2")]
+    plan = one_edit_apart(*sides)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [hash" in plan
