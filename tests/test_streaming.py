@@ -68,6 +68,8 @@ def test_reconciliation_stream_resumes(spark, sf001):
     got = run().collect()[0].asDict()
     want = reconcile(bank, net_amount(gl), ["reference_number"], SPECS).summary().collect()[0].asDict()
     assert got == want
+    # Rows that wait for a partner lie in files, not in a state that tasks hold in memory.
+    assert not [path for path, _, _ in os.walk(out) if os.path.basename(path) == "state"]
 
 
 def test_ingest_stream_resumes(spark, sf001):
