@@ -47,9 +47,12 @@ def export(
     fmt: str = "parquet",
     single_file: bool = False,
     partition_by: Sequence[str] | None = None,
+    compression: str | None = None,
 ) -> None:
     """Write ``df`` to ``path`` as ``parquet``, ``csv`` or ``json`` (JSON Lines).
 
+    ``compression`` names a codec such as ``gzip``; without it, text is written plain.
+
     Writing again to a folder that the same run wrote leaves one copy. Any
     other folder that exists is left alone and raises.
     """
@@ -63,6 +66,8 @@ def export(
     writer = df.write.mode("overwrite" if path in _written else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":

@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
+from crosscheck.operators.reconcile import reconcile
 from crosscheck.plans.audit import export_lineage
+from crosscheck.plans.reconciliation import export_reconciliation
 from crosscheck.sources.files import load
 from crosscheck.sources.sinks import export
 from crosscheck.sources.tables import AUDIT_EVENTS, BANK_STATEMENT
@@ -64,3 +66,14 @@ def test_empty_log_writes_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="lineage-"), "export")
     assert export_lineage(spark.createDataFrame([], AUDIT_EVENTS), path) is False
     assert not os.path.exists(path)
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_reconciliation_is_exported_compressed(spark, fmt):
+    # Made-up rows: one pair and one row missing on each side.
+    bank, books = (spark.createDataFrame([("R1", 'a,"b"\n'), (r, None)], "reference_number string, description string") for r in ("R2", "R3"))
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "rows")
+    export_reconciliation(reconcile(bank, books, ["reference_number"], ["description"]), path, fmt)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) >= 3 and all(f.endswith(f".{fmt}.gz") for f in files)
+    assert load(spark, path, fmt, multi_line=fmt == "csv").count() == 3
